@@ -16,6 +16,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 from starlayout.operators.joins import colocated_join, lookup
 from starlayout.operators.measures import distinct_count, mean_at_grain, ranked
@@ -54,6 +62,23 @@ WIDE_SCHEMA_DDL = (
     "completion_date TIMESTAMP, count INT, medal_name STRING, medal_description STRING, "
     "map_name STRING, map_description STRING"
 )
+WIDE_SCHEMA = StructType(
+    [
+        StructField("mapid", StringType()),
+        StructField("medal_id", LongType()),
+        StructField("match_id", StringType()),
+        StructField("player_gamertag", StringType()),
+        StructField("player_total_kills", IntegerType()),
+        StructField("player_total_deaths", IntegerType()),
+        StructField("playlist_id", StringType()),
+        StructField("completion_date", TimestampType()),
+        StructField("count", IntegerType()),
+        StructField("medal_name", StringType()),
+        StructField("medal_description", StringType()),
+        StructField("map_name", StringType()),
+        StructField("map_description", StringType()),
+    ]
+)
 KILLING_SPREE = "Killing Spree"
 
 # SQL statement of the wide relation, as a common table expression.
