@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from starlayout.plans import activity, medals, players, quality, wide
-from starlayout.plans import report
+from starlayout.plans import report, timelines
 from tests.conftest import assert_same_bag, duck_over
 
 CASES = {
@@ -73,3 +73,17 @@ def test_job_matches_sql(spark, data_root, data_set, name):
     job, sql = CASES[name]
     folder = f"{data_root}/{data_set}"
     assert_same_bag(job(spark, folder), duck_over(folder), sql)
+
+TIMELINE_CASES = {
+    "player_sessions": (timelines.player_sessions, timelines.PLAYER_SESSIONS_SQL),
+    "cumulative_kills": (timelines.cumulative_kills, timelines.CUMULATIVE_KILLS_SQL),
+    "rolling_kill_form": (timelines.rolling_kill_form, timelines.ROLLING_KILL_FORM_SQL),
+}
+
+
+@pytest.mark.parametrize("data_set", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", sorted(TIMELINE_CASES))
+def test_timeline_matches_sql(spark, data_root, data_set, name):
+    job, sql = TIMELINE_CASES[name]
+    folder = f"{data_root}/{data_set}"
+    assert_same_bag(job(spark, folder), duck_over(folder), sql)
