@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from starlayout.functions.durations import duration_is_valid, duration_seconds
 from starlayout.functions.text import fold_name, gamertag_normal_form
 from starlayout.operators.joins import fits_broadcast
+from starlayout.session import new_run_folder
 from starlayout.sources.match_tables import read_table
 from starlayout.plans.wide import stored_facts
 
@@ -311,3 +312,34 @@ def lookup_name_collisions(spark: SparkSession, folder: str) -> DataFrame:
     return name_collisions(read_table(spark, folder, "medals"), "medals", "medal_id").unionByName(
         name_collisions(read_table(spark, folder, "maps"), "maps", "mapid")
     )
+
+
+def split_late_matches(matches: DataFrame, target: str, allowed_hours: int = 24) -> DataFrame:
+    """Write on-time match rows to ``target/main`` and late ones to ``target/late``.
+
+    A row is late when it was ingested more than ``allowed_hours`` after the
+    match completed; rows without a completion time are on time. Both
+    tables come from one pass over the input, written once and split by
+    folder, so main plus late is always the input. Returns the late rows
+    with their lateness in hours.
+    """
+    delay_us = F.unix_micros("ingested_at") - F.unix_micros("completion_date")
+    late = F.coalesce(delay_us > F.lit(allowed_hours * 3_600_000_000), F.lit(False))
+    routed = matches.withColumn("route", F.when(late, "late").otherwise("main"))
+    routed.write.mode("overwrite").partitionBy("route").parquet(target)
+    stored = matches.sparkSession.read.schema(routed.schema).parquet(target)
+    return stored.where(F.col("route") == "late").select(
+        "match_id",
+        "completion_date",
+        "ingested_at",
+        ((F.unix_micros("ingested_at") - F.unix_micros("completion_date")) / F.lit(3_600_000_000.0)).alias(
+            "lateness_hours"
+        ),
+    )
+
+
+def late_match_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Match rows ingested more than a day after the match ended, kept apart."""
+    return split_late_matches(
+        read_table(spark, folder, "matches"), new_run_folder(spark, "late-matches")
+    )

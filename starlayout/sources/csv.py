@@ -18,15 +18,17 @@ def read_csv(
     path: str,
     schema: StructType | str | None = None,
     timestamp_format: str = TIMESTAMP_FORMAT,
+    time_zone: str = "UTC",
 ) -> DataFrame:
     """Read CSV with a header line; infer types unless a schema is given.
 
     Empty fields read as NULL. Leading and trailing blanks inside fields are
-    kept.
+    kept. Timestamp text is read in ``time_zone``.
     """
     reader = (
         spark.read.option("header", True)
         .option("timestampFormat", timestamp_format)
+        .option("timeZone", time_zone)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")
@@ -38,16 +40,19 @@ def read_csv(
     return reader.csv(path)
 
 
-def write_csv(df: DataFrame, path: str, timestamp_format: str = TIMESTAMP_FORMAT) -> None:
+def write_csv(
+    df: DataFrame, path: str, timestamp_format: str = TIMESTAMP_FORMAT, time_zone: str = "UTC"
+) -> None:
     """Write CSV with a header line, replacing ``path``.
 
     NULL and empty strings are both written as empty fields, so both read
-    back as NULL.
+    back as NULL. Timestamps are written as text in ``time_zone``.
     """
     (
         df.write.mode("overwrite")
         .option("header", True)
         .option("timestampFormat", timestamp_format)
+        .option("timeZone", time_zone)
         .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from starlayout.plans import activity, medals, players, quality, wide
+from starlayout.plans import activity, graphs, ingest, medals, players, quality, wide
 from starlayout.plans import report, timelines
 from tests.conftest import assert_same_bag, duck_over
 
@@ -64,6 +64,10 @@ CASES = {
     "repeated_fact_rows": (quality.repeated_fact_rows, quality.REPEATED_FACT_ROWS_SQL),
     "conflicting_detail_rows": (quality.conflicting_detail_rows, quality.CONFLICTING_DETAIL_ROWS_SQL),
     "match_duration_seconds": (quality.match_duration_seconds, quality.MATCH_DURATION_SECONDS_SQL),
+    "late_match_quarantine": (quality.late_match_quarantine, quality.LATE_MATCH_QUARANTINE_SQL),
+    "validate_match_rows": (ingest.validate_match_rows, ingest.VALIDATE_MATCH_ROWS_SQL),
+    "ingest_match_tables": (ingest.ingest_match_tables, ingest.INGEST_MATCH_TABLES_SQL),
+    "player_pair_cooccurrence": (graphs.player_pair_cooccurrence, graphs.PLAYER_PAIR_COOCCURRENCE_SQL),
 }
 
 
