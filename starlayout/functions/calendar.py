@@ -22,6 +22,11 @@ def utc_day_number(ts: Column | str) -> Column:
     return F.floor(F.unix_micros(_col(ts)) / F.lit(MICROS_PER_DAY)).cast("int")
 
 
+def utc_hour_number(ts: Column | str) -> Column:
+    """Hours since 1970-01-01 00:00 (UTC) of a timestamp."""
+    return F.floor(F.unix_micros(_col(ts)) / F.lit(MICROS_PER_HOUR)).cast("long")
+
+
 def utc_date(ts: Column | str) -> Column:
     """The UTC calendar date of a timestamp."""
     return F.date_from_unix_date(utc_day_number(ts))

@@ -1,8 +1,10 @@
 """Each player's games over time: sessions, running kill totals, recent form.
 
-Ordered per-player work is split into (player, UTC day) chunks by the
+Ordered per-player work is split into (player, UTC hour) chunks by the
 operators in ``starlayout.operators.sequences``, so a player who plays all
-the time never forces the whole history through one task.
+the time never forces more than one hour of their history through one task;
+the per-chunk table that stitches the hours together holds at most one row
+per hour a player played.
 """
 
 from __future__ import annotations
@@ -10,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlayout.functions.calendar import utc_day_number
+from starlayout.functions.calendar import utc_hour_number
 from starlayout.operators.sequences import (
     gap_sessions,
     positions_and_prefix_sums,
@@ -70,9 +72,9 @@ def _player_games(spark: SparkSession, folder: str) -> DataFrame:
 def sessions_of(games: DataFrame, max_gap_micros: int = SESSION_GAP_MICROS) -> DataFrame:
     """Play sessions from distinct (player, match, completion time) triples."""
     triples = games.select("player_gamertag", "match_id", "completion_date").distinct()
-    chunked = triples.withColumn("_day", utc_day_number("completion_date"))
+    chunked = triples.withColumn("_hour", utc_hour_number("completion_date"))
     numbered = gap_sessions(
-        chunked, ["player_gamertag"], "_day", "completion_date", max_gap_micros, ["match_id"]
+        chunked, ["player_gamertag"], "_hour", "completion_date", max_gap_micros, ["match_id"]
     )
     return numbered.groupBy("player_gamertag", "session").agg(
         F.min("completion_date").alias("session_start"),
@@ -91,11 +93,11 @@ def running_kills(games: DataFrame) -> DataFrame:
     per_step = games.groupBy("player_gamertag", "completion_date", "match_id").agg(
         F.sum("player_total_kills").alias("step_kills")
     )
-    chunked = per_step.withColumn("_day", utc_day_number("completion_date"))
+    chunked = per_step.withColumn("_hour", utc_hour_number("completion_date"))
     totals = positions_and_prefix_sums(
         chunked,
         ["player_gamertag"],
-        "_day",
+        "_hour",
         [F.col("completion_date"), F.col("match_id")],
         "step_kills",
         "_pos",
@@ -121,12 +123,12 @@ def recent_form(games: DataFrame, size: int = FORM_WINDOW) -> DataFrame:
         games.where(F.col("player_total_kills").isNotNull())
         .select("player_gamertag", "match_id", "completion_date", "player_total_kills")
         .distinct()
-        .withColumn("_day", utc_day_number("completion_date"))
+        .withColumn("_hour", utc_hour_number("completion_date"))
     )
     form = trailing_window_mean(
         tuples,
         ["player_gamertag"],
-        "_day",
+        "_hour",
         [F.col("completion_date"), F.col("match_id"), F.col("player_total_kills")],
         "player_total_kills",
         size,
