@@ -21,7 +21,9 @@ from pyspark.sql.types import TimestampType
 
 from starlayout.functions.calendar import utc_date, utc_hour_start
 from starlayout.operators.joins import fits_broadcast, lookup
-from starlayout.sources.match_tables import RAW_FACT_SCHEMAS, read_match_tables
+from starlayout.session import BUCKET_JOIN_SETTINGS
+from starlayout.sources.bucketed import match_store
+from starlayout.sources.match_tables import RAW_FACT_SCHEMAS, read_table
 from starlayout.streaming.feeds import BatchLog, read_feed, run_to_end, start, stream_session
 
 #: Exact medal name whose rows are totalled per map.
@@ -268,11 +270,24 @@ def player_kill_totals(spark: SparkSession, feed: str, work: str, files_per_batc
 def killing_sprees_by_map_stream(
     spark: SparkSession, feed: str, folder: str, work: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Per-map Killing Spree totals over the medal-row feed and the static tables in ``folder``."""
-    stream = _stream(spark, feed, "medals_matches_players", files_per_batch)
-    session = stream.sparkSession
-    tables = read_match_tables(session, folder)
-    plan = killing_sprees_per_map(stream, tables.match_details, tables.matches, tables.medals, tables.maps)
+    """Per-map Killing Spree totals over the medal-row feed and the static tables in ``folder``.
+
+    The static player and match rows are read from the bucketed store, so
+    each micro-batch shuffles only its own medal rows into the buckets and
+    meets a two-column scan of each static table, never a shuffle of it.
+    """
+    store = match_store(spark, folder)
+    session = stream_session(spark)
+    for key, value in BUCKET_JOIN_SETTINGS.items():
+        session.conf.set(key, value)
+    stream = read_feed(session, feed, FEED_SCHEMAS["medals_matches_players"], files_per_batch)
+    plan = killing_sprees_per_map(
+        stream,
+        store.scan("match_details", session),
+        store.scan("matches", session),
+        read_table(session, folder, "medals"),
+        read_table(session, folder, "maps"),
+    )
     return run_updating(plan, ["mapid", "map_name"], f"{work}/out", f"{work}/checkpoint")
 
 
