@@ -54,7 +54,7 @@ class BucketedStore:
     def qualified(self, name: str) -> str:
         return f"{self.database}.{name}"
 
-    def replace(self, name: str, df: DataFrame, schema_ddl: str) -> None:
+    def replace(self, name: str, df: DataFrame, schema_ddl: str, bucketed_input: bool = False) -> None:
         """Drop the table if present, declare it empty and bucketed, then load ``df``.
 
         A rerun therefore leaves exactly the latest load, never two copies.
@@ -66,15 +66,17 @@ class BucketedStore:
             f"CREATE TABLE {table} ({schema_ddl}) USING parquet "
             f"CLUSTERED BY ({self.key}) INTO {self.buckets} BUCKETS"
         )
-        self.append(name, df)
+        self.append(name, df, bucketed_input)
 
-    def append(self, name: str, df: DataFrame) -> None:
+    def append(self, name: str, df: DataFrame, bucketed_input: bool = False) -> None:
         """Append rows to a stored table, matching columns by name.
 
         A missing column fails; extra columns are ignored; values are cast to
         the declared types with ANSI rules, so a string is never silently
         turned into an integer. Rows are hash-partitioned on the bucket key
-        after the cast, so each task writes exactly one bucket file.
+        after the cast, so each task writes exactly one bucket file; pass
+        ``bucketed_input`` when ``df`` already comes partitioned like the
+        buckets (derived from a scan of this store), to skip that shuffle.
         """
         table = self.qualified(name)
         target = self.spark.table(table).schema
@@ -82,7 +84,9 @@ class BucketedStore:
         if missing:
             raise ValueError(f"input for {table} lacks column(s): {', '.join(missing)}")
         typed = df.select(*[field.name for field in target]).to(target)
-        typed.repartition(self.buckets, self.key).write.insertInto(table)
+        if not bucketed_input:
+            typed = typed.repartition(self.buckets, self.key)
+        typed.write.insertInto(table)
 
     def scan(self, name: str, session: SparkSession | None = None) -> DataFrame:
         """Read a stored table through the catalog so its bucketing is visible."""
