@@ -15,18 +15,27 @@ change is ``k * (won - expected)``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starlayout.sources.bucketed import BucketedStore
+
 #: Rating of a player before their first rated match, and the update step.
 INITIAL_RATING = 1500.0
 K_FACTOR = 32.0
+#: Columns of the stored rating table: rating = INITIAL_RATING + gain.
+GAINS_DDL = "player STRING, gain DOUBLE, games BIGINT"
 
 
-def _period_changes(rows: DataFrame, ratings: DataFrame, initial: float, k: float) -> DataFrame:
-    """Per player: summed rating change and games over one period's rows."""
-    rated = rows.join(ratings.select("player", "rating"), "player", "left").withColumn(
-        "rating", F.coalesce(F.col("rating"), F.lit(initial))
+def _period_changes(rows: DataFrame, gains: DataFrame, initial: float, k: float) -> DataFrame:
+    """Per player: summed rating change and games over one period's rows.
+
+    ``gains`` holds (player, gain, games) with rating = initial + gain.
+    """
+    rated = rows.join(gains.select("player", "gain"), "player", "left").withColumn(
+        "rating", F.lit(initial) + F.coalesce(F.col("gain"), F.lit(0.0))
     )
     teams = rated.groupBy("match_id", "team_id").agg(
         F.sum("rating").alias("team_sum"), F.count(F.lit(1)).alias("team_n")
@@ -49,7 +58,7 @@ def _period_changes(rows: DataFrame, ratings: DataFrame, initial: float, k: floa
         rated.join(strengths, ["match_id", "team_id"])
         .select("player", (F.lit(k) * (F.col("won") - expected)).alias("change"))
         .groupBy("player")
-        .agg(F.sum("change").alias("change"), F.count(F.lit(1)).alias("games"))
+        .agg(F.sum("change").alias("gain"), F.count(F.lit(1)).alias("games"))
     )
 
 
@@ -59,6 +68,7 @@ def periodic_team_elo(
     work: str,
     initial: float = INITIAL_RATING,
     k: float = K_FACTOR,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Ratings after applying every period of ``rows`` in order.
 
@@ -66,12 +76,19 @@ def periodic_team_elo(
     or 0.0, one row per player and match. They are written once to ``work``
     partitioned by period, so each step reads only its own period. The
     driver only walks the list of periods (one per week or day, a bounded
-    list); every step is a distributed plan. The rating table is read twice
-    per step, so it is checkpointed after each period: plans stay one step
-    deep and a lost executor costs at most the current period. Returns
+    list); every step is a distributed plan.
+
+    The rating table is a catalog table under ``work`` bucketed on player
+    (by default into as many buckets as shuffle partitions). A step shuffles
+    only its period's rows into those buckets; the new version is the union
+    of the stored gains and the period's changes, summed per player, which
+    keeps the bucketing and is written straight into the next version's
+    buckets. Each version is durable, so a lost executor costs at most the
+    current period; the version before the previous one is dropped. Returns
     (player, rating, games).
     """
-    stored = f"{work.rstrip('/')}/rows"
+    work = work.rstrip("/")
+    stored = f"{work}/rows"
     # Range partitioning keeps each task on one or two periods, so a large
     # period is spread over many tasks and the file count stays near the
     # task count.
@@ -80,18 +97,26 @@ def periodic_team_elo(
     )
     by_period = spark.read.parquet(stored)
     periods = [r[0] for r in by_period.select("period").distinct().orderBy("period").collect()]
-    ratings = spark.createDataFrame([], "player string, rating double, games bigint")
-    for period in periods:
-        changes = _period_changes(by_period.where(F.col("period") == period), ratings, initial, k)
-        previous, current = ratings.alias("r"), changes.alias("c")
-        ratings = previous.join(current, "player", "full_outer").select(
-            "player",
-            (
-                F.coalesce(F.col("r.rating"), F.lit(initial)) + F.coalesce(F.col("c.change"), F.lit(0.0))
-            ).alias("rating"),
-            (F.coalesce(F.col("r.games"), F.lit(0)) + F.coalesce(F.col("c.games"), F.lit(0)))
-            .cast("bigint")
-            .alias("games"),
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    store = BucketedStore(
+        spark,
+        database=f"ratings_{uuid.uuid4().hex[:12]}",
+        location=f"{work}/ratings",
+        buckets=buckets,
+        key="player",
+    )
+    store.replace("v0", spark.createDataFrame([], GAINS_DDL), GAINS_DDL)
+    for step, period in enumerate(periods, start=1):
+        gains = store.scan(f"v{step - 1}")
+        changes = _period_changes(by_period.where(F.col("period") == period), gains, initial, k)
+        updated = (
+            gains.unionByName(changes.repartition(buckets, "player"))
+            .groupBy("player")
+            .agg(F.sum("gain").alias("gain"), F.sum("games").alias("games"))
         )
-        ratings = ratings.checkpoint()
-    return ratings
+        store.replace(f"v{step}", updated, GAINS_DDL, bucketed_input=True)
+        if step >= 2:
+            spark.sql(f"DROP TABLE IF EXISTS {store.qualified(f'v{step - 2}')}")
+    return store.scan(f"v{len(periods)}").select(
+        "player", (F.lit(initial) + F.col("gain")).alias("rating"), F.col("games").cast("bigint")
+    )
