@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from starlayout.operators.joins import lookup
 from starlayout.operators.measures import top_n_per_group
+from starlayout.operators.pairs import shared_group_counts
 from starlayout.sources.match_tables import read_table
 from starlayout.plans.wide import KILLING_SPREE, WIDE_CTE, stored_facts, wide_relation
 
@@ -255,3 +256,46 @@ def playlist_map_rollup(spark: SparkSession, folder: str) -> DataFrame:
         F.when(F.col("g") == 0, "playlist_map").when(F.col("g") == 1, "playlist").otherwise("all")
     )
     return rolled.select(level.alias("level"), "playlist_id", "mapid", "num_matches")
+
+
+MEDAL_PAIR_COOCCURRENCE_SQL = """
+WITH earned AS (SELECT DISTINCT match_id, player_gamertag, medal_id FROM medals_matches_players
+                WHERE player_gamertag IS NOT NULL AND count >= 1)
+SELECT a.medal_id AS medal_a, b.medal_id AS medal_b, ea.name AS medal_a_name, eb.name AS medal_b_name,
+       COUNT(*) AS player_matches
+FROM earned a JOIN earned b
+  ON a.match_id = b.match_id AND a.player_gamertag = b.player_gamertag AND a.medal_id < b.medal_id
+LEFT JOIN medals ea ON ea.medal_id = a.medal_id
+LEFT JOIN medals eb ON eb.medal_id = b.medal_id
+GROUP BY 1, 2, 3, 4
+"""
+
+
+def medal_pairs(medal_rows: DataFrame, medals: DataFrame) -> DataFrame:
+    """Pairs of medal kinds earned together by one player in one match, with how often.
+
+    A medal counts as earned where its count is at least one; each player
+    and match counts once per pair. Pairs come from the block-salted pair
+    operator, so a player-match with many medal kinds never lands whole in
+    one task.
+    """
+    earned = medal_rows.where(
+        F.col("player_gamertag").isNotNull() & (F.col("count") >= 1)
+    ).select("medal_id", F.struct("match_id", "player_gamertag").alias("player_match"))
+    pairs = shared_group_counts(earned, "medal_id", "player_match", 1)
+    named = lookup(pairs, medals.withColumnRenamed("medal_id", "member_a"), "member_a", {"name": "medal_a_name"})
+    named = lookup(named, medals.withColumnRenamed("medal_id", "member_b"), "member_b", {"name": "medal_b_name"})
+    return named.select(
+        F.col("member_a").alias("medal_a"),
+        F.col("member_b").alias("medal_b"),
+        "medal_a_name",
+        "medal_b_name",
+        F.col("shared").alias("player_matches"),
+    )
+
+
+def medal_pair_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
+    """Medal kinds that players tend to earn together in the same match."""
+    return medal_pairs(
+        read_table(spark, folder, "medals_matches_players"), read_table(spark, folder, "medals")
+    )

@@ -257,3 +257,56 @@ def team_results(spark: SparkSession, folder: str) -> DataFrame:
         F.sum("d").cast("bigint").alias("deaths"),
         (F.max("w") == 1).alias("won"),
     )
+
+
+MAP_WIN_RATE_BY_TEAM_SIZE_SQL = """
+WITH lines AS (
+  SELECT * FROM (SELECT *, ROW_NUMBER() OVER (
+      PARTITION BY match_id, player_gamertag
+      ORDER BY ingested_at DESC NULLS LAST, player_total_kills DESC NULLS LAST,
+               player_total_deaths DESC NULLS LAST, player_total_assists DESC NULLS LAST,
+               did_win DESC NULLS LAST, team_id DESC NULLS LAST) AS rn
+    FROM match_details WHERE player_gamertag IS NOT NULL) t
+  WHERE rn = 1 AND team_id IS NOT NULL AND did_win IN (0, 1)),
+teams AS (SELECT match_id, team_id, COUNT(*) AS team_size, MAX(did_win) AS won
+          FROM lines GROUP BY match_id, team_id),
+maps AS (SELECT match_id, mapid FROM (
+           SELECT match_id, mapid, ROW_NUMBER() OVER (
+             PARTITION BY match_id ORDER BY ingested_at, mapid NULLS FIRST) AS rn
+           FROM matches) m WHERE rn = 1)
+SELECT m.mapid, t.team_size, COUNT(*) AS team_games, CAST(SUM(t.won) AS BIGINT) AS wins,
+       SUM(t.won) / COUNT(*) AS win_rate
+FROM teams t JOIN maps m ON m.match_id = t.match_id
+GROUP BY m.mapid, t.team_size
+"""
+
+
+def map_of_match(matches: DataFrame) -> DataFrame:
+    """One map per match: the map of its earliest delivery (NULL first on ties)."""
+    first = matches.groupBy("match_id").agg(F.min(F.struct("ingested_at", "mapid")).alias("first"))
+    return first.select("match_id", F.col("first.mapid").alias("mapid"))
+
+
+def map_win_rate_by_team_size(spark: SparkSession, folder: str) -> DataFrame:
+    """How often a team of each size wins on each map, from current stat lines.
+
+    Team sizes come from the current stat line per player and match; both
+    sides are reduced per match before they meet, so the join is between
+    one row per team and one row per match.
+    """
+    lines = latest_versions(read_table(spark, folder, "match_details")).where(
+        F.col("team_id").isNotNull() & F.col("did_win").isin(0, 1)
+    )
+    teams = lines.groupBy("match_id", "team_id").agg(
+        F.count(F.lit(1)).alias("team_size"), F.max("did_win").alias("won")
+    )
+    maps = map_of_match(read_table(spark, folder, "matches"))
+    return (
+        teams.join(maps, "match_id")
+        .groupBy("mapid", "team_size")
+        .agg(
+            F.count(F.lit(1)).alias("team_games"),
+            F.sum("won").cast("bigint").alias("wins"),
+        )
+        .withColumn("win_rate", F.col("wins") / F.col("team_games"))
+    )

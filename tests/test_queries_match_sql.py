@@ -68,6 +68,8 @@ CASES = {
     "validate_match_rows": (ingest.validate_match_rows, ingest.VALIDATE_MATCH_ROWS_SQL),
     "ingest_match_tables": (ingest.ingest_match_tables, ingest.INGEST_MATCH_TABLES_SQL),
     "player_pair_cooccurrence": (graphs.player_pair_cooccurrence, graphs.PLAYER_PAIR_COOCCURRENCE_SQL),
+    "medal_pair_cooccurrence": (medals.medal_pair_cooccurrence, medals.MEDAL_PAIR_COOCCURRENCE_SQL),
+    "map_win_rate_by_team_size": (players.map_win_rate_by_team_size, players.MAP_WIN_RATE_BY_TEAM_SIZE_SQL),
 }
 
 
