@@ -69,9 +69,14 @@ def periodic_team_elo(
     initial: float = INITIAL_RATING,
     k: float = K_FACTOR,
     buckets: int | None = None,
+    history: str | None = None,
 ) -> DataFrame:
     """Ratings after applying every period of ``rows`` in order.
 
+    With ``history`` set, each step also writes, for every player of the
+    period, the rating and games after it to ``history/period=P``
+    (overwritten if the step is re-run).
+
     ``rows`` holds (period, match_id, team_id, player, won) with ``won`` 1.0
     or 0.0, one row per player and match. They are written once to ``work``
     partitioned by period, so each step reads only its own period. The
@@ -109,12 +114,18 @@ def periodic_team_elo(
     for step, period in enumerate(periods, start=1):
         gains = store.scan(f"v{step - 1}")
         changes = _period_changes(by_period.where(F.col("period") == period), gains, initial, k)
+        moved = changes.repartition(buckets, "player")
         updated = (
-            gains.unionByName(changes.repartition(buckets, "player"))
+            gains.unionByName(moved)
             .groupBy("player")
             .agg(F.sum("gain").alias("gain"), F.sum("games").alias("games"))
         )
         store.replace(f"v{step}", updated, GAINS_DDL, bucketed_input=True)
+        if history is not None:
+            after = store.scan(f"v{step}").join(moved.select("player"), "player", "left_semi")
+            after.select(
+                "player", (F.lit(initial) + F.col("gain")).alias("rating"), "games"
+            ).write.mode("overwrite").parquet(f"{history.rstrip('/')}/period={period}")
         if step >= 2:
             spark.sql(f"DROP TABLE IF EXISTS {store.qualified(f'v{step - 2}')}")
     return store.scan(f"v{len(periods)}").select(

@@ -45,3 +45,23 @@ def player_rating_elo(spark: SparkSession, folder: str) -> DataFrame:
     rows = rated_rows(read_table(spark, folder, "match_details"), read_table(spark, folder, "matches"))
     ratings = periodic_team_elo(spark, rows, new_run_folder(spark, "elo"))
     return ratings.select(F.col("player").alias("player_gamertag"), "rating", "games")
+
+
+def player_rating_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each player's rating and games played so far after every period they played in.
+
+    Periods are the 7-day spans counted from 1970-01-01 UTC; ``period_start``
+    is the first day of one.
+    """
+    work = new_run_folder(spark, "elo-history")
+    rows = rated_rows(read_table(spark, folder, "match_details"), read_table(spark, folder, "matches"))
+    periodic_team_elo(spark, rows, work, history=f"{work}/history")
+    stored = spark.read.schema("player string, rating double, games bigint, period int").parquet(
+        f"{work}/history"
+    )
+    return stored.select(
+        F.col("player").alias("player_gamertag"),
+        F.date_from_unix_date(F.col("period") * F.lit(PERIOD_DAYS)).alias("period_start"),
+        "rating",
+        "games",
+    )

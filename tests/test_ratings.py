@@ -9,15 +9,15 @@ import pytest
 
 from starlayout.operators.ratings import INITIAL_RATING, K_FACTOR, periodic_team_elo
 from starlayout.plans.players import latest_versions
-from starlayout.plans.ratings import player_rating_elo, rated_rows
+from starlayout.plans.ratings import PERIOD_DAYS, player_rating_elo, player_rating_history, rated_rows
 from starlayout.sources.match_tables import read_table
 
 
-def brute_force_elo(rows: pd.DataFrame) -> dict[str, tuple[float, int]]:
+def brute_force_elo(rows: pd.DataFrame, history: list | None = None) -> dict[str, tuple[float, int]]:
     """Walk the periods in order, rating every match of a period from its start."""
     ratings: dict[str, float] = {}
     games: dict[str, int] = {}
-    for _, period_rows in rows.sort_values("period").groupby("period", sort=True):
+    for period, period_rows in rows.sort_values("period").groupby("period", sort=True):
         start = dict(ratings)
         changes: dict[str, float] = {}
         for _, match in period_rows.groupby("match_id"):
@@ -33,6 +33,8 @@ def brute_force_elo(rows: pd.DataFrame) -> dict[str, tuple[float, int]]:
                     games[player] = games.get(player, 0) + 1
         for player, change in changes.items():
             ratings[player] = ratings.get(player, INITIAL_RATING) + change
+            if history is not None:
+                history.append((player, int(period), ratings[player], games[player]))
     return {p: (ratings[p], games[p]) for p in ratings}
 
 
@@ -71,3 +73,21 @@ def test_rated_rows_use_current_stat_line(spark, data_root):
     keys = rows.groupBy("match_id", "player").count()
     assert keys.where("count > 1").count() == 0
     assert rows.count() <= latest_versions(details).count()
+
+
+def test_history_matches_brute_force(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    rows = rated_rows(
+        read_table(spark, folder, "match_details"), read_table(spark, folder, "matches")
+    ).toPandas()
+    want: list = []
+    brute_force_elo(rows, want)
+    got = player_rating_history(spark, folder).collect()
+    assert len(got) == len(want)
+    expected = {(p, period): (r, g) for p, period, r, g in want}
+    epoch = pd.Timestamp("1970-01-01").date()
+    for row in got:
+        period = (row["period_start"] - epoch).days // PERIOD_DAYS
+        rating, played = expected[(row["player_gamertag"], period)]
+        assert row["games"] == played
+        assert row["rating"] == pytest.approx(rating, abs=1e-6)
