@@ -11,6 +11,10 @@ Per match, a team's strength is the mean rating of its players and its
 opponent's the mean rating of every other player in the match; a player's
 expected score is ``1 / (1 + 10 ** ((opponent - team) / 400))`` and the
 change is ``k * (won - expected)``.
+
+Ratings may be kept apart per scope (for instance per game mode): the scope
+columns then join the player in the rating key, and every match belongs to
+one scope.
 """
 
 from __future__ import annotations
@@ -29,12 +33,18 @@ K_FACTOR = 32.0
 GAINS_DDL = "player STRING, gain DOUBLE, games BIGINT"
 
 
-def _period_changes(rows: DataFrame, gains: DataFrame, initial: float, k: float) -> DataFrame:
-    """Per player: summed rating change and games over one period's rows.
+def _gains_ddl(scope: list[str]) -> str:
+    return "".join(f"{name} STRING, " for name in scope) + GAINS_DDL
+
 
-    ``gains`` holds (player, gain, games) with rating = initial + gain.
+def _period_changes(
+    rows: DataFrame, gains: DataFrame, initial: float, k: float, keys: list[str]
+) -> DataFrame:
+    """Per rating key: summed rating change and games over one period's rows.
+
+    ``gains`` holds (*keys, gain, games) with rating = initial + gain.
     """
-    rated = rows.join(gains.select("player", "gain"), "player", "left").withColumn(
+    rated = rows.join(gains.select(*keys, "gain"), keys, "left").withColumn(
         "rating", F.lit(initial) + F.coalesce(F.col("gain"), F.lit(0.0))
     )
     teams = rated.groupBy("match_id", "team_id").agg(
@@ -56,8 +66,8 @@ def _period_changes(rows: DataFrame, gains: DataFrame, initial: float, k: float)
     expected = F.lit(1.0) / (F.lit(1.0) + F.pow(F.lit(10.0), (F.col("opp") - F.col("own")) / F.lit(400.0)))
     return (
         rated.join(strengths, ["match_id", "team_id"])
-        .select("player", (F.lit(k) * (F.col("won") - expected)).alias("change"))
-        .groupBy("player")
+        .select(*keys, (F.lit(k) * (F.col("won") - expected)).alias("change"))
+        .groupBy(*keys)
         .agg(F.sum("change").alias("gain"), F.count(F.lit(1)).alias("games"))
     )
 
@@ -70,6 +80,7 @@ def periodic_team_elo(
     k: float = K_FACTOR,
     buckets: int | None = None,
     history: str | None = None,
+    scope: list[str] | None = None,
 ) -> DataFrame:
     """Ratings after applying every period of ``rows`` in order.
 
@@ -91,7 +102,14 @@ def periodic_team_elo(
     buckets. Each version is durable, so a lost executor costs at most the
     current period; the version before the previous one is dropped. Returns
     (player, rating, games).
+
+    With ``scope`` columns (strings, constant within a match), ``rows`` also
+    carries them and a player holds one rating per scope value; the key is
+    then (*scope, player), the table stays bucketed on player, and the
+    result and history carry the scope columns first.
     """
+    keys = [*(scope or []), "player"]
+    ddl = _gains_ddl(scope or [])
     work = work.rstrip("/")
     stored = f"{work}/rows"
     # Range partitioning keeps each task on one or two periods, so a large
@@ -110,24 +128,26 @@ def periodic_team_elo(
         buckets=buckets,
         key="player",
     )
-    store.replace("v0", spark.createDataFrame([], GAINS_DDL), GAINS_DDL)
+    store.replace("v0", spark.createDataFrame([], ddl), ddl)
     for step, period in enumerate(periods, start=1):
         gains = store.scan(f"v{step - 1}")
-        changes = _period_changes(by_period.where(F.col("period") == period), gains, initial, k)
+        changes = _period_changes(by_period.where(F.col("period") == period), gains, initial, k, keys)
         moved = changes.repartition(buckets, "player")
+        # Hash partitioning on player satisfies grouping on any key that
+        # contains player, so the summed version keeps the bucketing.
         updated = (
             gains.unionByName(moved)
-            .groupBy("player")
+            .groupBy(*keys)
             .agg(F.sum("gain").alias("gain"), F.sum("games").alias("games"))
         )
-        store.replace(f"v{step}", updated, GAINS_DDL, bucketed_input=True)
+        store.replace(f"v{step}", updated, ddl, bucketed_input=True)
         if history is not None:
-            after = store.scan(f"v{step}").join(moved.select("player"), "player", "left_semi")
+            after = store.scan(f"v{step}").join(moved.select(*keys), keys, "left_semi")
             after.select(
-                "player", (F.lit(initial) + F.col("gain")).alias("rating"), "games"
+                *keys, (F.lit(initial) + F.col("gain")).alias("rating"), "games"
             ).write.mode("overwrite").parquet(f"{history.rstrip('/')}/period={period}")
         if step >= 2:
             spark.sql(f"DROP TABLE IF EXISTS {store.qualified(f'v{step - 2}')}")
     return store.scan(f"v{len(periods)}").select(
-        "player", (F.lit(initial) + F.col("gain")).alias("rating"), F.col("games").cast("bigint")
+        *keys, (F.lit(initial) + F.col("gain")).alias("rating"), F.col("games").cast("bigint")
     )

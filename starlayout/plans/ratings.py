@@ -16,27 +16,40 @@ from starlayout.sources.match_tables import read_table
 PERIOD_DAYS = 7
 
 
-def rated_rows(details: DataFrame, matches: DataFrame, period_days: int = PERIOD_DAYS) -> DataFrame:
+def rated_rows(
+    details: DataFrame,
+    matches: DataFrame,
+    period_days: int = PERIOD_DAYS,
+    with_mode: bool = False,
+) -> DataFrame:
     """One row per player and completed match with a known team and result.
 
     A player's current stat line per match is used (re-deliveries and
     corrections do not count twice); a match delivered several times takes
-    its earliest completion time.
+    its earliest completion time. With ``with_mode`` the rows also carry the
+    match's game mode, lower-cased and trimmed, as first delivered among the
+    deliveries that name one; matches without a mode are left out.
     """
     lines = latest_versions(details).where(
         F.col("team_id").isNotNull() & F.col("did_win").isin(0, 1)
     )
-    completed = (
-        matches.where(F.col("completion_date").isNotNull())
-        .groupBy("match_id")
-        .agg(F.min("completion_date").alias("completion_date"))
-    )
+    completed = matches.where(F.col("completion_date").isNotNull())
+    measures = [F.min("completion_date").alias("completion_date")]
+    if with_mode:
+        mode = F.lower(F.trim("game_mode"))
+        # min skips the NULL structs of deliveries without a mode.
+        first_mode = F.min(F.when(mode != "", F.struct("ingested_at", mode.alias("mode"))))
+        measures.append(first_mode.getField("mode").alias("mode"))
+    completed = completed.groupBy("match_id").agg(*measures)
+    if with_mode:
+        completed = completed.where(F.col("mode").isNotNull())
     return lines.join(completed, "match_id").select(
         F.floor(utc_day_number("completion_date") / F.lit(period_days)).cast("int").alias("period"),
         "match_id",
         "team_id",
         F.col("player_gamertag").alias("player"),
         F.col("did_win").cast("double").alias("won"),
+        *(["mode"] if with_mode else []),
     )
 
 
@@ -47,6 +60,22 @@ def player_rating_elo(spark: SparkSession, folder: str) -> DataFrame:
     return ratings.select(F.col("player").alias("player_gamertag"), "rating", "games")
 
 
+def player_rating_by_mode(spark: SparkSession, folder: str) -> DataFrame:
+    """Team Elo per player and game mode, each mode rated on its own.
+
+    Skill in one mode says little about another, so a player holds one
+    rating per mode (lower-cased, trimmed), built week by week from that
+    mode's matches only.
+    """
+    rows = rated_rows(
+        read_table(spark, folder, "match_details"), read_table(spark, folder, "matches"), with_mode=True
+    )
+    ratings = periodic_team_elo(spark, rows, new_run_folder(spark, "elo-mode"), scope=["mode"])
+    return ratings.select(
+        F.col("mode").alias("game_mode"), F.col("player").alias("player_gamertag"), "rating", "games"
+    )
+
+
 def player_rating_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each player's rating and games played so far after every period they played in.
 

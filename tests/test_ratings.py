@@ -9,7 +9,13 @@ import pytest
 
 from starlayout.operators.ratings import INITIAL_RATING, K_FACTOR, periodic_team_elo
 from starlayout.plans.players import latest_versions
-from starlayout.plans.ratings import PERIOD_DAYS, player_rating_elo, player_rating_history, rated_rows
+from starlayout.plans.ratings import (
+    PERIOD_DAYS,
+    player_rating_by_mode,
+    player_rating_elo,
+    player_rating_history,
+    rated_rows,
+)
 from starlayout.sources.match_tables import read_table
 
 
@@ -91,3 +97,50 @@ def test_history_matches_brute_force(spark, data_root):
         rating, played = expected[(row["player_gamertag"], period)]
         assert row["games"] == played
         assert row["rating"] == pytest.approx(rating, abs=1e-6)
+
+
+@pytest.mark.parametrize("data_set", ["sf0.001", "odd"])
+def test_ratings_by_mode_match_brute_force_per_mode(spark, data_root, data_set):
+    folder = f"{data_root}/{data_set}"
+    got = {
+        (r["game_mode"], r["player_gamertag"]): (r["rating"], r["games"])
+        for r in player_rating_by_mode(spark, folder).collect()
+    }
+    rows = rated_rows(
+        read_table(spark, folder, "match_details"),
+        read_table(spark, folder, "matches"),
+        with_mode=True,
+    ).toPandas()
+    assert rows.groupby("match_id")["mode"].nunique().max() == 1
+    want = {}
+    for mode, mode_rows in rows.groupby("mode"):
+        for player, value in brute_force_elo(mode_rows.drop(columns="mode")).items():
+            want[(mode, player)] = value
+    assert set(got) == set(want)
+    for key, (rating, played) in want.items():
+        assert got[key][1] == played
+        assert got[key][0] == pytest.approx(rating, abs=1e-6)
+
+
+def test_scoped_ratings_keep_modes_apart(spark):
+    # Made-up matches for the test: the same two players meet in two modes.
+    rows = spark.createDataFrame(
+        [
+            (0, "m1", 0, "a", 1.0, "x"),
+            (0, "m1", 1, "b", 0.0, "x"),
+            (0, "m2", 0, "a", 0.0, "y"),
+            (0, "m2", 1, "b", 1.0, "y"),
+        ],
+        "period int, match_id string, team_id int, player string, won double, mode string",
+    )
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    got = {
+        (r["mode"], r["player"]): r["rating"]
+        for r in periodic_team_elo(spark, rows, work, scope=["mode"]).collect()
+    }
+    assert got == {
+        ("x", "a"): pytest.approx(1516.0),
+        ("x", "b"): pytest.approx(1484.0),
+        ("y", "a"): pytest.approx(1484.0),
+        ("y", "b"): pytest.approx(1516.0),
+    }
