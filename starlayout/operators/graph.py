@@ -14,34 +14,76 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(incidence: DataFrame, node: str, hub: str, max_iterations: int = 100) -> DataFrame:
-    """Label every node with the smallest node id of its connected component.
+def _flatten(parents: DataFrame) -> DataFrame:
+    """Point every root of a (root, parent) forest at the top of its tree.
 
-    ``incidence`` holds (node, hub) pairs; two nodes are linked when they
-    share a hub. Minimum labels flow node -> hub -> node until nothing
-    changes. Returns (node, component).
+    Each pass doubles the distance jumped, so a chain of n needs log2(n) passes.
     """
-    edges = incidence.select(node, hub).where(F.col(node).isNotNull()).distinct().checkpoint()
-    labels = edges.select(node).distinct().withColumn("component", F.col(node)).checkpoint()
-    for _ in range(max_iterations):
-        hub_min = edges.join(labels, node).groupBy(hub).agg(F.min("component").alias("via"))
-        reached = edges.join(hub_min, hub).groupBy(node).agg(F.min("via").alias("via"))
-        updated = (
-            labels.join(reached, node, "left")
-            .select(
-                node,
-                F.least(F.col("component"), F.coalesce(F.col("via"), F.col("component"))).alias(
-                    "component"
-                ),
-                (F.col("via") < F.col("component")).alias("changed"),
-            )
+    while True:
+        above = parents.select(F.col("root").alias("parent"), F.col("parent").alias("above"))
+        parents = (
+            parents.join(above, "parent", "left")
+            .select("root", F.coalesce("above", "parent").alias("parent"), "above")
             .checkpoint()
         )
-        changed = updated.where(F.col("changed")).limit(1).count()
-        labels = updated.drop("changed")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_iterations} iterations")
+        if parents.where(F.col("above").isNotNull()).isEmpty():
+            return parents.drop("above")
+        parents = parents.drop("above")
+
+
+def _moved(df: DataFrame, column: str, parents: DataFrame) -> DataFrame:
+    """Replace the roots in ``column`` by the roots they were hooked to."""
+    step = parents.select(F.col("root").alias(column), F.col("parent").alias("new_root"))
+    return df.join(step, column, "left").withColumn(
+        column, F.coalesce("new_root", column)
+    ).drop("new_root")
+
+
+def link_components(links: DataFrame, left: str, right: str) -> DataFrame:
+    """Label every linked node with the smallest node of its connected component.
+
+    Each round hooks every root to its smallest neighbour, flattens the trees
+    this makes and keeps the links between different roots. At least half of
+    the linked roots vanish in a round, so even a chain of a million nodes
+    ends after some twenty. Returns (node, component).
+    """
+
+    def ordered(df: DataFrame, a: str, b: str) -> DataFrame:
+        pair = df.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
+        return pair.where(F.col("high") > F.col("low")).distinct().checkpoint()
+
+    edges = ordered(links, left, right)
+    nodes = edges.select(F.explode(F.array("high", "low")).alias("node")).distinct()
+    labels = nodes.withColumn("component", F.col("node"))
+    while not edges.isEmpty():
+        parents = _flatten(
+            edges.groupBy(F.col("high").alias("root")).agg(F.min("low").alias("parent"))
+        )
+        labels = _moved(labels, "component", parents).select("node", "component").checkpoint()
+        edges = ordered(_moved(_moved(edges, "high", parents), "low", parents), "high", "low")
+    return labels
+
+
+def connected_components(incidence: DataFrame, node: str, hub: str) -> DataFrame:
+    """Label every node with the smallest node id of its connected component.
+
+    ``incidence`` holds (node, hub) pairs; two nodes are linked when they
+    share a hub. Linking each node to the first one of its hub keeps the work
+    linear in the incidences. Returns (node, component).
+    """
+    pairs = (
+        incidence.select(F.col(node).alias("member"), F.col(hub).alias("hub"))
+        .where(F.col("member").isNotNull())
+        .distinct()
+        .checkpoint()
+    )
+    firsts = pairs.groupBy("hub").agg(F.min("member").alias("first"))
+    labels = link_components(pairs.join(firsts, "hub"), "member", "first")
+    return (
+        pairs.select(F.col("member").alias("node")).distinct()
+        .join(labels, "node", "left")
+        .select(F.col("node").alias(node), F.coalesce("component", "node").alias("component"))
+    )
 
 
 def loser_winner_pagerank(
