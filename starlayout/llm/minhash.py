@@ -29,6 +29,8 @@ SIMILARITY = 0.8
 #: At a similarity of 0.8, three pairs in a million share no band.
 BANDS = 24
 BAND_ROWS = 4
+#: Text sketched at a time; a few dozen numbers per word are alive meanwhile.
+SKETCH_BYTES = 512 << 10
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -76,7 +78,7 @@ def _drop_points(keys, rows, counts, horizon, size, best) -> None:
 
 def _sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each document its band keys, and its bag as sorted 32-bit numbers."""
-    for batch in slices(batches, "text"):
+    for batch in slices(batches, "text", SKETCH_BYTES):
         hashes, first = shingles(batch.column("text"), SHINGLE_WORDS)
         keys, rows, counts = distinct_per_row(hashes, first)
         times = signatures(keys, rows, counts, len(batch), BANDS * BAND_ROWS).view(np.uint32)
@@ -101,7 +103,7 @@ def _sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def similarity(a: bytes, b: bytes) -> float:
+def similarity(a: pa.Buffer | bytes, b: pa.Buffer | bytes) -> float:
     """Weighted Jaccard similarity of two stored bags."""
     x, y = np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32)
     both = np.sort(np.concatenate([x, y]))
@@ -111,7 +113,7 @@ def similarity(a: bytes, b: bytes) -> float:
 
 @F.arrow_udf(DoubleType())
 def _similarity(a: pa.Array, b: pa.Array) -> pa.Array:
-    return pa.array(map(similarity, a.to_pylist(), b.to_pylist()), pa.float64())
+    return pa.array((similarity(x.as_buffer(), y.as_buffer()) for x, y in zip(a, b, strict=True)), pa.float64())
 
 
 def _verified(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
