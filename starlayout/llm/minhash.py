@@ -14,8 +14,9 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -31,6 +32,8 @@ BANDS = 24
 BAND_ROWS = 4
 #: Text sketched at a time; a few dozen numbers per word are alive meanwhile.
 SKETCH_BYTES = 512 << 10
+#: Members of a bucket that are compared with as many others in one task.
+BLOCK_ROWS = 512
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -140,11 +143,11 @@ def near_duplicate_classes(rows: DataFrame, key: str) -> DataFrame:
     similarity of 0.8 or more; classes are the connected groups. Texts without
     words are only equal or not.
 
-    Copies are folded first. In a bucket of texts that share a band, members
-    are compared with the first ones (one, then four times as many in each
-    round) until the others lie in one class or every pair has been compared.
-    So a large group of near copies costs little more than one comparison
-    each, and no link is lost to a cap.
+    Copies are folded first. In a bucket of texts that share a band, all are
+    compared with the one that shares most bands with others, which links most
+    of a group of near copies at one comparison each. Only buckets that then
+    still hold several classes are compared in full, class against class and
+    in blocks, so no link is lost to a cap.
     """
     text = F.coalesce("text", F.lit(""))
     sketches = stored(
@@ -173,34 +176,56 @@ def near_duplicate_classes(rows: DataFrame, key: str) -> DataFrame:
 
 def _linked(buckets: DataFrame, sketches: DataFrame) -> DataFrame:
     """Connected groups among texts that share buckets, as (node, component)."""
-    by_row = Window.partitionBy("bucket").orderBy("row")
-    spark = buckets.sparkSession
-    components = spark.createDataFrame([], "node long, component long")
-    links = spark.createDataFrame([], "row long, leader long")
-    members = buckets.withColumn("class", F.col("row"))
-    leaders = 1
-    while not members.isEmpty():
-        ranked = members.withColumn("place", F.row_number().over(by_row))
-        heads = ranked.where(F.col("place") <= leaders).select(
-            "bucket", F.col("row").alias("leader"), F.col("class").alias("leader_class")
-        )
-        pairs = (
-            members.join(heads, "bucket")
-            .where("row > leader and class != leader_class")
-            .select("row", "leader")
-            .distinct()
-        )
-        links = stored(links.union(_verified(stored(pairs, "pairs"), sketches)), "links")
-        components = link_components(links, "row", "leader")
-        # Compared leaders leave; a bucket stays while its others lie in several classes.
-        others = ranked.where(F.col("place") > leaders).select("bucket", "row")
-        others = others.join(components.withColumnRenamed("node", "row"), "row", "left").select(
-            "bucket", "row", F.coalesce("component", "row").alias("class")
-        )
-        split = others.groupBy("bucket").agg(F.min("class").alias("a"), F.max("class").alias("b"))
-        members = stored(others.join(split.where("a < b").select("bucket"), "bucket"), "members")
-        leaders *= 4
-    return components
+    sizes = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"))
+    company = buckets.join(sizes, "bucket").groupBy("row").agg(F.sum("size").alias("company"))
+    best = F.max(F.struct("company", (-F.col("row")).alias("back")))["back"]
+    leaders = buckets.join(company, "row").groupBy("bucket").agg((-best).alias("leader"))
+    pairs = buckets.join(leaders, "bucket").where("row != leader").select("row", "leader").distinct()
+    links = stored(_verified(stored(pairs, "pairs"), sketches), "links")
+
+    classes = link_components(links, "row", "leader").withColumnRenamed("node", "row")
+    members = buckets.join(classes, "row", "left").select(
+        "bucket", "row", F.coalesce("component", "row").alias("class")
+    )
+    split = (
+        members.groupBy("bucket")
+        .agg(F.min("class").alias("a"), F.max("class").alias("b"), F.count(F.lit(1)).alias("size"))
+        .where("a < b and size > 2")
+        .select("bucket", F.ceil(F.col("size") / BLOCK_ROWS).alias("blocks"))
+    )
+    # Every two blocks of a bucket meet in one task, which returns links only.
+    own, other = F.pmod(F.xxhash64("row"), "blocks"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    blocks = (
+        members.join(split, "bucket")
+        .select("bucket", "row", "class", own.alias("own"), other.alias("other"))
+        .join(sketches.select("row", "bands", "bag"), "row")
+        .groupBy("bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    )
+    more = blocks.applyInPandas(_links_between_classes, "row long, leader long")
+    return link_components(links.union(more), "row", "leader")
+
+
+def _links_between_classes(block: pd.DataFrame) -> pd.DataFrame:
+    """Links between members of different classes, each pair in the first bucket it shares."""
+    bucket, across = block["bucket"].iloc[0], block["low"].iloc[0] != block["high"].iloc[0]
+    rows, classes, own = (block[name].to_numpy() for name in ("row", "class", "own"))
+    bands, bags = np.stack(block["bands"].to_numpy()), block["bag"].to_numpy()
+    size = np.array([len(bag) for bag in bags])
+    found = []
+    for at in range(len(rows)):
+        rest = slice(at + 1, None)
+        near = (classes[rest] != classes[at]) & (size[rest] >= SIMILARITY * size[at]) & (size[at] >= SIMILARITY * size[rest])
+        if across:
+            near &= own[rest] != own[at]
+        partners = np.flatnonzero(near) + at + 1
+        shared = bands[partners] == bands[at]
+        first = np.where(shared, bands[at], np.iinfo(np.int64).max).min(axis=1, initial=np.iinfo(np.int64).max)
+        found += [
+            (rows[at], rows[partner])
+            for partner in partners[first == bucket]
+            if similarity(bags[at], bags[partner]) >= SIMILARITY
+        ]
+    return pd.DataFrame(found, columns=["row", "leader"], dtype="int64")
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
