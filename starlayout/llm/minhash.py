@@ -205,17 +205,17 @@ def _linked(buckets: DataFrame, sketches: DataFrame) -> DataFrame:
     return link_components(links.union(more), "row", "leader")
 
 
-def _links_between_classes(block: pd.DataFrame) -> pd.DataFrame:
+def _links_between_classes(key: tuple[int, int, int], block: pd.DataFrame) -> pd.DataFrame:
     """Links between members of different classes, each pair in the first bucket it shares."""
-    bucket, across = block["bucket"].iloc[0], block["low"].iloc[0] != block["high"].iloc[0]
+    bucket, low, high = key
     rows, classes, own = (block[name].to_numpy() for name in ("row", "class", "own"))
     bands, bags = np.stack(block["bands"].to_numpy()), block["bag"].to_numpy()
-    size = np.array([len(bag) for bag in bags])
+    size = np.array(list(map(len, bags)))
     found = []
     for at in range(len(rows)):
         rest = slice(at + 1, None)
         near = (classes[rest] != classes[at]) & (size[rest] >= SIMILARITY * size[at]) & (size[at] >= SIMILARITY * size[rest])
-        if across:
+        if low != high:
             near &= own[rest] != own[at]
         partners = np.flatnonzero(near) + at + 1
         shared = bands[partners] == bands[at]
