@@ -10,10 +10,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlayout.session import new_run_folder
+from starlayout.session import new_run_folder, scoped_settings
 
 #: Text handed to one round of NumPy or tokenizer work.
 SLICE_BYTES = 4 << 20
+#: Size of the batches that pass between Spark and Python while a step is stored.
+BATCH_BYTES = str(8 << 20)
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
@@ -22,7 +24,8 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     A lost executor then costs a reread, not a rerun of what came before.
     """
     folder = new_run_folder(df.sparkSession, purpose)
-    df.write.parquet(folder)
+    with scoped_settings(df.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": BATCH_BYTES}):
+        df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
@@ -76,6 +79,8 @@ def slices(
             stop = max(at + 1, int(np.searchsorted(ends, before + most_bytes, "right")))
             yield batch.slice(at, stop - at)
             at = stop
+    # An idle worker process would keep this memory.
+    pa.default_memory_pool().release_unused()
 
 
 def text_sizes(column: pa.Array) -> np.ndarray:
