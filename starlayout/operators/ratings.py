@@ -10,7 +10,9 @@ then a distributed join and aggregation over that period's rows alone.
 Per match, a team's strength is the mean rating of its players and its
 opponent's the mean rating of every other player in the match; a player's
 expected score is ``1 / (1 + 10 ** ((opponent - team) / 400))`` and the
-change is ``k * (won - expected)``.
+change is ``k * (won - expected)``. A player's summed changes are divided by
+``1 + k * ln(10) / 400 * sum(expected * (1 - expected))``, how much the expected
+scores would move meanwhile, so many matches in one period do not overshoot.
 
 Ratings may be kept apart per scope (for instance per game mode): the scope
 columns then join the player in the rating key, and every match belongs to
@@ -19,6 +21,7 @@ one scope.
 
 from __future__ import annotations
 
+import math
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,11 +67,16 @@ def _period_changes(
         )
     )
     expected = F.lit(1.0) / (F.lit(1.0) + F.pow(F.lit(10.0), (F.col("opp") - F.col("own")) / F.lit(400.0)))
+    uncertainty = F.sum(F.col("expected") * (1 - F.col("expected")))
+    damping = 1 + F.lit(k * math.log(10) / 400) * uncertainty
     return (
         rated.join(strengths, ["match_id", "team_id"])
-        .select(*keys, (F.lit(k) * (F.col("won") - expected)).alias("change"))
+        .select(*keys, "won", expected.alias("expected"))
         .groupBy(*keys)
-        .agg(F.sum("change").alias("gain"), F.count(F.lit(1)).alias("games"))
+        .agg(
+            (F.lit(k) * F.sum(F.col("won") - F.col("expected")) / damping).alias("gain"),
+            F.count(F.lit(1)).alias("games"),
+        )
     )
 
 

@@ -19,7 +19,7 @@ from starlayout.functions.calendar import (
 )
 from starlayout.operators.measures import distinct_count
 from starlayout.sources.match_tables import read_table
-from starlayout.plans.wide import join_player_match, stored_facts
+from starlayout.plans.wide import facts, join_player_match
 
 DAILY_MATCHES_BY_PLAYLIST_SQL = """
 SELECT CAST(timezone('UTC', completion_date) AS DATE) AS day, playlist_id,
@@ -214,7 +214,7 @@ def map_side_balance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _player_weeks(spark: SparkSession, folder: str) -> DataFrame:
-    _, details, matches, _ = stored_facts(spark, folder)
+    details, matches, _ = facts(spark, folder)
     return (
         join_player_match(details, matches)
         .where(F.col("player_gamertag").isNotNull() & F.col("completion_date").isNotNull())

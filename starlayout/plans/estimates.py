@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlayout.sources.match_tables import read_table
-from starlayout.plans.wide import join_player_match, stored_facts
+from starlayout.plans.wide import facts, join_player_match
 
 #: Relative standard deviation of the distinct-count sketch (about 16k registers).
 DISTINCT_RSD = 0.01
@@ -24,7 +24,7 @@ SAMPLE_RESOLUTION = 1_000_000
 
 
 def _joined_players(spark: SparkSession, folder: str) -> DataFrame:
-    _, details, matches, _ = stored_facts(spark, folder)
+    details, matches, _ = facts(spark, folder)
     return join_player_match(details, matches)
 
 

@@ -14,7 +14,7 @@ from starlayout.operators.joins import lookup
 from starlayout.operators.measures import top_n_per_group
 from starlayout.operators.pairs import shared_group_counts
 from starlayout.sources.match_tables import read_table
-from starlayout.plans.wide import KILLING_SPREE, WIDE_CTE, stored_facts, wide_relation
+from starlayout.plans.wide import KILLING_SPREE, WIDE_CTE, facts, wide_relation
 
 #: Medal classifications pivoted into columns, as (column, exact class value).
 MEDAL_CLASSES = [
@@ -217,7 +217,7 @@ def medal_mix_by_map(spark: SparkSession, folder: str) -> DataFrame:
 
 def medals_per_game_by_playlist(spark: SparkSession, folder: str) -> DataFrame:
     """Mean medals per player game in each playlist, games without medals as zero."""
-    _, details, matches, medal_rows = stored_facts(spark, folder)
+    details, matches, medal_rows = facts(spark, folder)
     games = (
         details.where(F.col("player_gamertag").isNotNull())
         .select("match_id", "player_gamertag")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starlayout.operators.measures import top_n_per_group
 from starlayout.sources.match_tables import read_table
-from starlayout.plans.wide import join_player_match, stored_facts
+from starlayout.plans.wide import facts, join_player_match
 
 #: Order that picks the current version of a player's stat line: latest
 #: ingestion first, then the larger stats; NULL is lowest everywhere.
@@ -141,7 +141,7 @@ def player_career_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def avg_kills_all_games(spark: SparkSession, folder: str) -> DataFrame:
     """Average kills per game over every game a player appears in."""
-    _, details, matches, _ = stored_facts(spark, folder)
+    details, matches, _ = facts(spark, folder)
     triples = (
         join_player_match(details, matches)
         .where(F.col("player_gamertag").isNotNull())
@@ -159,7 +159,7 @@ def avg_kills_all_games(spark: SparkSession, folder: str) -> DataFrame:
 
 def player_first_last_match(spark: SparkSession, folder: str) -> DataFrame:
     """First and last match time and number of games per player."""
-    _, details, matches, _ = stored_facts(spark, folder)
+    details, matches, _ = facts(spark, folder)
     per_game = (
         join_player_match(details, matches)
         .where(F.col("player_gamertag").isNotNull())
@@ -198,7 +198,7 @@ def latest_match_details(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_players_per_map(spark: SparkSession, folder: str) -> DataFrame:
     """The three players with the most kills on each map."""
-    _, details, matches, _ = stored_facts(spark, folder)
+    details, matches, _ = facts(spark, folder)
     totals = (
         join_player_match(details, matches)
         .where(
@@ -221,7 +221,7 @@ def top_players_per_map(spark: SparkSession, folder: str) -> DataFrame:
 
 def match_scoreboard(spark: SparkSession, folder: str) -> DataFrame:
     """Players, total kills and top killer per match."""
-    _, details, matches, _ = stored_facts(spark, folder)
+    details, matches, _ = facts(spark, folder)
     rows = details.join(matches.select("match_id"), "match_id", "left_semi")
     per_player = rows.groupBy("match_id", "player_gamertag").agg(
         F.sum("player_total_kills").alias("s"), F.max("player_total_kills").alias("best")

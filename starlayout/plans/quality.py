@@ -14,7 +14,7 @@ from starlayout.functions.text import fold_name, gamertag_normal_form
 from starlayout.operators.joins import fits_broadcast
 from starlayout.session import new_run_folder
 from starlayout.sources.match_tables import read_table
-from starlayout.plans.wide import stored_facts
+from starlayout.plans.wide import facts
 
 #: Natural keys of the fact tables, used to find repeated keys.
 FACT_KEYS = {
@@ -117,7 +117,7 @@ WHERE completion_date IS NOT NULL
 
 def matches_missing_from_wide(spark: SparkSession, folder: str) -> DataFrame:
     """Matches the wide relation drops, with the reason and their player rows."""
-    _, details, matches, medal_rows = stored_facts(spark, folder)
+    details, matches, medal_rows = facts(spark, folder)
     ids = matches.select("match_id").distinct()
     in_wide = (
         details.join(medal_rows, ["match_id", "player_gamertag"], "left_semi")
@@ -146,7 +146,7 @@ def _orphans(check: str, rows: DataFrame, keys: DataFrame, on, broadcast_keys: b
 
 def referential_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
     """Fact rows whose references lead nowhere, per kind of reference."""
-    _, details, matches, medal_rows = stored_facts(spark, folder)
+    details, matches, medal_rows = facts(spark, folder)
     medals = read_table(spark, folder, "medals").select("medal_id")
     maps = read_table(spark, folder, "maps").select("mapid")
     checks = [

@@ -18,7 +18,7 @@ from starlayout.operators.sequences import (
     positions_and_prefix_sums,
     trailing_window_mean,
 )
-from starlayout.plans.wide import join_player_match, stored_facts
+from starlayout.plans.wide import facts, join_player_match
 
 SESSION_GAP_MICROS = 30 * 60 * 1_000_000
 FORM_WINDOW = 10
@@ -63,7 +63,7 @@ FROM t WINDOW w AS (PARTITION BY player_gamertag ORDER BY completion_date, match
 
 
 def _player_games(spark: SparkSession, folder: str) -> DataFrame:
-    _, details, matches, _ = stored_facts(spark, folder)
+    details, matches, _ = facts(spark, folder)
     return join_player_match(details, matches).where(
         F.col("player_gamertag").isNotNull() & F.col("completion_date").isNotNull()
     )

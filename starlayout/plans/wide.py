@@ -191,29 +191,35 @@ def bucket_join_session(spark: SparkSession) -> SparkSession:
     return derived_session(spark, BUCKET_JOIN_SETTINGS)
 
 
-def stored_facts(spark: SparkSession, folder: str) -> tuple[SparkSession, DataFrame, DataFrame, DataFrame]:
-    """Session plus the three stored facts (details, matches, medal rows)."""
+def facts(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The three raw facts as they are now (details, matches, medal rows)."""
+    details, matches, medal_rows = (
+        read_table(spark, folder, name) for name in ("match_details", "matches", "medals_matches_players")
+    )
+    return details, matches, medal_rows
+
+
+def bucketed_facts(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The three facts from the bucketed store, which join without a shuffle."""
     store = match_store(spark, folder)
     session = bucket_join_session(spark)
-    return (
-        session,
-        store.scan("match_details", session),
-        store.scan("matches", session),
-        store.scan("medals_matches_players", session),
+    details, matches, medal_rows = (
+        store.scan(name, session) for name in ("match_details", "matches", "medals_matches_players")
     )
+    return details, matches, medal_rows
 
 
 def wide_relation(
     spark: SparkSession, folder: str, extra_medal_columns: dict[str, str] | None = None
 ) -> DataFrame:
-    """The wide relation of the data set under ``folder``, from the bucketed store."""
-    session, details, matches, medal_rows = stored_facts(spark, folder)
+    """The wide relation of the data set under ``folder``, from its raw tables."""
+    details, matches, medal_rows = facts(spark, folder)
     return build_wide(
         details,
         matches,
         medal_rows,
-        read_table(session, folder, "medals"),
-        read_table(session, folder, "maps"),
+        read_table(spark, folder, "medals"),
+        read_table(spark, folder, "maps"),
         extra_medal_columns,
     )
 
@@ -260,13 +266,13 @@ def rank_killing_spree_maps(wide: DataFrame) -> DataFrame:
 
 def player_match_join(spark: SparkSession, folder: str) -> DataFrame:
     """Player rows joined to their matches, co-located on the bucket key."""
-    _, details, matches, _ = stored_facts(spark, folder)
+    details, matches, _ = bucketed_facts(spark, folder)
     return join_player_match(details, matches)
 
 
 def player_medal_join(spark: SparkSession, folder: str) -> DataFrame:
     """Medal rows attached to player-in-match rows on the composite key."""
-    _, details, matches, medal_rows = stored_facts(spark, folder)
+    details, matches, medal_rows = bucketed_facts(spark, folder)
     return join_player_medals(join_player_match(details, matches), medal_rows)
 
 

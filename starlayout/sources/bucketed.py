@@ -107,18 +107,21 @@ def load_match_facts(store: BucketedStore, tables) -> None:
         store.replace(name, df, STORED_FACT_SCHEMAS[name])
 
 
-_STORES: dict[tuple[str, str, int], BucketedStore] = {}
+_STORES: dict[tuple[str, str, int, int], BucketedStore] = {}
 _STORES_LOCK = threading.Lock()
 
 
 def match_store(spark: SparkSession, folder: str, buckets: int = 16) -> BucketedStore:
-    """The bucketed store of the facts under ``folder``, built once per application.
+    """The bucketed store of the facts under ``folder``, built once per application
+    and again when the source files change.
 
     Ingest is a one-off cost; every later query of the same application reads
     the stored tables and joins them without a shuffle.
     """
     app = spark.sparkContext.applicationId
-    cache_key = (app, folder.rstrip("/"), buckets)
+    files = spark.read.format("binaryFile").load([f"{folder.rstrip('/')}/{name}.parquet" for name in STORED_FACT_SCHEMAS])
+    version = files.agg(F.sum(F.xxhash64("path", "modificationTime", "length") % (1 << 32))).first()[0]
+    cache_key = (app, folder.rstrip("/"), buckets, version)
     with _STORES_LOCK:
         store = _STORES.get(cache_key)
         if store is not None and all(

@@ -19,16 +19,19 @@ def read_csv(
     schema: StructType | str | None = None,
     timestamp_format: str = TIMESTAMP_FORMAT,
     time_zone: str = "UTC",
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read CSV with a header line; infer types unless a schema is given.
 
     Empty fields read as NULL. Leading and trailing blanks inside fields are
-    kept. Timestamp text is read in ``time_zone``.
+    kept. Timestamp text is read in ``time_zone``. Quoted values may
+    hold line breaks; without ``multi_line`` they may not, but huge files are split.
     """
     reader = (
         spark.read.option("header", True)
         .option("timestampFormat", timestamp_format)
         .option("timeZone", time_zone)
+        .option("multiLine", multi_line)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")

@@ -8,6 +8,7 @@ import re
 
 from starlayout.plans import wide
 from starlayout.plans.storage import shuffle_count
+from starlayout.sources.match_tables import read_table
 
 
 def plan_text(df) -> str:
@@ -28,7 +29,9 @@ def test_composite_key_join_reuses_bucketing(spark, data_root):
 
 
 def test_wide_relation_broadcasts_both_lookups(spark, data_root):
-    df = wide.match_medal_wide(spark, f"{data_root}/sf0.001")
+    folder = f"{data_root}/sf0.001"
+    lookups = (read_table(spark, folder, name) for name in ("medals", "maps"))
+    df = wide.build_wide(*wide.bucketed_facts(spark, folder), *lookups)
     text = plan_text(df)
     assert shuffle_count(df) == 0
     assert text.count("BroadcastHashJoin") >= 2

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 
 import pandas as pd
@@ -26,6 +27,7 @@ def brute_force_elo(rows: pd.DataFrame, history: list | None = None) -> dict[str
     for period, period_rows in rows.sort_values("period").groupby("period", sort=True):
         start = dict(ratings)
         changes: dict[str, float] = {}
+        spread: dict[str, float] = {}
         for _, match in period_rows.groupby("match_id"):
             r = match.assign(rating=[start.get(p, INITIAL_RATING) for p in match["player"]])
             for team_id, team in r.groupby("team_id"):
@@ -36,8 +38,10 @@ def brute_force_elo(rows: pd.DataFrame, history: list | None = None) -> dict[str
                 expected = 1.0 / (1.0 + 10.0 ** ((opp - own) / 400.0))
                 for player, won in zip(team["player"], team["won"]):
                     changes[player] = changes.get(player, 0.0) + K_FACTOR * (won - expected)
+                    spread[player] = spread.get(player, 0.0) + expected * (1 - expected)
                     games[player] = games.get(player, 0) + 1
         for player, change in changes.items():
+            change /= 1 + K_FACTOR * math.log(10) / 400 * spread[player]
             ratings[player] = ratings.get(player, INITIAL_RATING) + change
             if history is not None:
                 history.append((player, int(period), ratings[player], games[player]))
@@ -61,7 +65,7 @@ def test_ratings_match_brute_force(spark, data_root, data_set):
         assert got[player][0] == pytest.approx(rating, abs=1e-6)
 
 
-def test_two_player_match_moves_sixteen_points(spark):
+def test_two_player_match_moves_fifteen_points(spark):
     # Made-up match for the test: one winner, one loser, both unrated.
     rows = spark.createDataFrame(
         [(0, "m1", 0, "winner", 1.0), (0, "m1", 1, "loser", 0.0)],
@@ -69,7 +73,7 @@ def test_two_player_match_moves_sixteen_points(spark):
     )
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     got = {r["player"]: r["rating"] for r in periodic_team_elo(spark, rows, work).collect()}
-    assert got == {"winner": pytest.approx(1516.0), "loser": pytest.approx(1484.0)}
+    assert got == {"winner": pytest.approx(1515.2956, abs=1e-3), "loser": pytest.approx(1484.7044, abs=1e-3)}
 
 
 def test_rated_rows_use_current_stat_line(spark, data_root):
@@ -139,8 +143,8 @@ def test_scoped_ratings_keep_modes_apart(spark):
         for r in periodic_team_elo(spark, rows, work, scope=["mode"]).collect()
     }
     assert got == {
-        ("x", "a"): pytest.approx(1516.0),
-        ("x", "b"): pytest.approx(1484.0),
-        ("y", "a"): pytest.approx(1484.0),
-        ("y", "b"): pytest.approx(1516.0),
+        ("x", "a"): pytest.approx(1515.2956, abs=1e-3),
+        ("x", "b"): pytest.approx(1484.7044, abs=1e-3),
+        ("y", "a"): pytest.approx(1484.7044, abs=1e-3),
+        ("y", "b"): pytest.approx(1515.2956, abs=1e-3),
     }
