@@ -40,13 +40,14 @@ def shared_group_counts(
         .where(F.col("m").isNotNull() & F.col("g").isNotNull())
         .distinct()
     )
-    active = (
-        links.groupBy("m")
-        .agg(F.count(F.lit(1)).alias("groups"))
-        .where(F.col("groups") >= min_shared)
-        .select("m")
-    )
-    links = links.join(active, "m", "left_semi")
+    if min_shared > 1:
+        active = (
+            links.groupBy("m")
+            .agg(F.count(F.lit(1)).alias("groups"))
+            .where(F.col("groups") >= min_shared)
+            .select("m")
+        )
+        links = links.join(active, "m", "left_semi")
     sizes = links.groupBy("g").agg(
         F.ceil(F.count(F.lit(1)) / F.lit(block_size)).cast("int").alias("blocks")
     )

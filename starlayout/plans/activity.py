@@ -219,7 +219,6 @@ def _player_weeks(spark: SparkSession, folder: str) -> DataFrame:
         join_player_match(details, matches)
         .where(F.col("player_gamertag").isNotNull() & F.col("completion_date").isNotNull())
         .select("player_gamertag", utc_week_start("completion_date").alias("week"))
-        .distinct()
     )
 
 
@@ -233,10 +232,10 @@ def new_players_by_week(spark: SparkSession, folder: str) -> DataFrame:
 
 def weekly_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Of the players first seen in a week, how many play in each later week."""
-    weeks = _player_weeks(spark, folder)
-    cohorts = weeks.groupBy("player_gamertag").agg(F.min("week").alias("cohort_week"))
+    # A player has at most one entry per calendar week, so the sets stay small.
+    players = _player_weeks(spark, folder).groupBy("player_gamertag").agg(F.collect_set("week").alias("weeks"))
     return (
-        weeks.join(cohorts, "player_gamertag")
+        players.select(F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week"))
         .select(
             "cohort_week",
             (F.datediff("week", "cohort_week") / F.lit(7)).cast("int").alias("week_offset"),

@@ -14,7 +14,7 @@ from starlayout.operators.joins import lookup
 from starlayout.operators.measures import top_n_per_group
 from starlayout.operators.pairs import shared_group_counts
 from starlayout.sources.match_tables import read_table
-from starlayout.plans.wide import KILLING_SPREE, WIDE_CTE, facts, wide_relation
+from starlayout.plans.wide import WIDE_CTE, facts, killing_spree_rows, wide_relation
 
 #: Medal classifications pivoted into columns, as (column, exact class value).
 MEDAL_CLASSES = [
@@ -148,10 +148,10 @@ def top_medal_earners(spark: SparkSession, folder: str) -> DataFrame:
 
 def killing_sprees_by_player(spark: SparkSession, folder: str) -> DataFrame:
     """Killing Spree medals and the matches they came from, per player."""
+    details, matches, medal_rows = facts(spark, folder)
+    sprees = killing_spree_rows(medal_rows, details, matches, read_table(spark, folder, "medals"))
     per_match = (
-        wide_relation(spark, folder)
-        .where(F.col("medal_name") == KILLING_SPREE)
-        .groupBy("player_gamertag", "match_id")
+        sprees.groupBy("player_gamertag", "match_id")
         .agg(F.sum("count").alias("s"))
     )
     return per_match.groupBy("player_gamertag").agg(
@@ -247,7 +247,7 @@ def playlist_map_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def playlist_map_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct matches per (playlist, map), per playlist, and overall."""
+    """Distinct matches per (playlist, map), per playlist, and overall (0 if there are none)."""
     triples = wide_relation(spark, folder).select("playlist_id", "mapid", "match_id").distinct()
     rolled = triples.rollup("playlist_id", "mapid").agg(
         F.count_distinct("match_id").alias("num_matches"), F.grouping_id().alias("g")
@@ -255,7 +255,19 @@ def playlist_map_rollup(spark: SparkSession, folder: str) -> DataFrame:
     level = (
         F.when(F.col("g") == 0, "playlist_map").when(F.col("g") == 1, "playlist").otherwise("all")
     )
-    return rolled.select(level.alias("level"), "playlist_id", "mapid", "num_matches")
+    levels = rolled.select(level.alias("level"), "playlist_id", "mapid", "num_matches")
+    # Without matches a rollup has no rows; the overall count is due all the same.
+    nothing = spark.range(1).select(
+        F.lit("all").alias("level"),
+        F.lit(None).cast("string").alias("playlist_id"),
+        F.lit(None).cast("string").alias("mapid"),
+        F.lit(0).cast("bigint").alias("num_matches"),
+    )
+    return (
+        levels.unionByName(nothing)
+        .groupBy("level", "playlist_id", "mapid")
+        .agg(F.max("num_matches").alias("num_matches"))
+    )
 
 
 MEDAL_PAIR_COOCCURRENCE_SQL = """
@@ -299,3 +311,41 @@ def medal_pair_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
     return medal_pairs(
         read_table(spark, folder, "medals_matches_players"), read_table(spark, folder, "medals")
     )
+
+
+MEDAL_PAIR_LIFT_SQL = """
+WITH games AS (SELECT DISTINCT match_id, player_gamertag FROM match_details WHERE player_gamertag IS NOT NULL),
+earned AS (SELECT DISTINCT x.match_id, x.player_gamertag, x.medal_id
+           FROM medals_matches_players x JOIN games g
+             ON g.match_id = x.match_id AND g.player_gamertag = x.player_gamertag
+           WHERE x.count >= 1),
+single AS (SELECT medal_id, COUNT(*) AS n FROM earned GROUP BY medal_id),
+pairs AS (SELECT a.medal_id AS medal_a, b.medal_id AS medal_b, COUNT(*) AS games_both
+          FROM earned a JOIN earned b ON a.match_id = b.match_id AND a.player_gamertag = b.player_gamertag
+                                     AND a.medal_id < b.medal_id
+          GROUP BY 1, 2)
+SELECT medal_a, medal_b, a.n AS games_a, b.n AS games_b, games_both,
+       CAST(games_both AS DOUBLE) * (SELECT COUNT(*) FROM games) / (CAST(a.n AS DOUBLE) * b.n) AS lift
+FROM pairs JOIN single a ON a.medal_id = medal_a JOIN single b ON b.medal_id = medal_b
+"""
+
+
+def medal_pair_lift(spark: SparkSession, folder: str) -> DataFrame:
+    """How much more often two medals are earned together in a game than chance predicts."""
+    details, _, medal_rows = facts(spark, folder)
+    games = details.where("player_gamertag IS NOT NULL").select("match_id", "player_gamertag").distinct()
+    earned = (
+        medal_rows.where(F.col("count") >= 1)
+        .join(games, ["match_id", "player_gamertag"], "left_semi")
+        .select("medal_id", F.struct("match_id", "player_gamertag").alias("game"))
+        .distinct()
+    )
+    single = earned.groupBy("medal_id").agg(F.count(F.lit(1)).alias("games"))
+    pairs = shared_group_counts(earned, "medal_id", "game", 1)
+    for member, games_with in (("member_a", "games_a"), ("member_b", "games_b")):
+        pairs = lookup(pairs, single.withColumnRenamed("medal_id", member), member, {"games": games_with})
+    lift = F.col("shared").cast("double") * games.count() / (F.col("games_a").cast("double") * F.col("games_b"))
+    return pairs.select(
+        F.col("member_a").alias("medal_a"), F.col("member_b").alias("medal_b"),
+        "games_a", "games_b", F.col("shared").alias("games_both"), lift.alias("lift"),
+    )

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starlayout.functions.text import fold_name
+from starlayout.operators.joins import lookup
 from starlayout.operators.measures import top_n_per_group
 from starlayout.sources.match_tables import read_table
 from starlayout.plans.wide import facts, join_player_match
@@ -310,3 +312,58 @@ def map_win_rate_by_team_size(spark: SparkSession, folder: str) -> DataFrame:
         )
         .withColumn("win_rate", F.col("wins") / F.col("team_games"))
     )
+
+
+#: A stat line stands out if its kills exceed the median by so many median deviations.
+OUTLIER_DEVIATIONS = 5
+
+KILL_OUTLIERS_BY_MODE_SQL = r"""
+WITH lines AS (
+  SELECT * FROM (SELECT *, ROW_NUMBER() OVER (
+      PARTITION BY match_id, player_gamertag
+      ORDER BY ingested_at DESC NULLS LAST, player_total_kills DESC NULLS LAST,
+               player_total_deaths DESC NULLS LAST, player_total_assists DESC NULLS LAST,
+               did_win DESC NULLS LAST, team_id DESC NULLS LAST) AS rn
+    FROM match_details WHERE player_gamertag IS NOT NULL) t
+  WHERE rn = 1 AND player_total_kills >= 0),
+modes AS (SELECT DISTINCT match_id, lower(regexp_replace(game_mode, '^\s+|\s+$', '', 'g')) AS game_mode
+          FROM matches WHERE game_mode IS NOT NULL),
+played AS (SELECT l.match_id, l.player_gamertag, m.game_mode, l.player_total_kills AS kills
+           FROM lines l JOIN modes m ON m.match_id = l.match_id),
+medians AS (SELECT game_mode, median(kills) AS mode_median FROM played GROUP BY 1),
+spreads AS (SELECT p.game_mode, mode_median, median(abs(kills - mode_median)) AS mode_mad
+            FROM played p JOIN medians d ON d.game_mode = p.game_mode GROUP BY 1, 2)
+SELECT match_id, player_gamertag, p.game_mode, kills, mode_median, mode_mad
+FROM played p JOIN spreads s ON s.game_mode = p.game_mode
+WHERE mode_mad > 0 AND kills > mode_median + 5 * mode_mad
+"""
+
+
+def kill_outliers(lines: DataFrame, deviations: int = OUTLIER_DEVIATIONS) -> DataFrame:
+    """(``game_mode``, ``kills``) rows with far more kills than is usual in their mode.
+
+    Medians come from a count per mode and number of kills, a table that stays
+    small however many lines there are. Modes without spread have no outliers.
+    """
+    counts = lines.groupBy("game_mode", "kills").agg(F.count(F.lit(1)).alias("n"))
+    medians = counts.groupBy("game_mode").agg(F.percentile("kills", F.lit(0.5), F.col("n")).alias("mode_median"))
+    distance = F.abs(F.col("kills") - F.col("mode_median"))
+    spreads = (
+        counts.join(medians, "game_mode")
+        .groupBy("game_mode", "mode_median")
+        .agg(F.percentile(distance, F.lit(0.5), F.col("n")).alias("mode_mad"))
+        .where("mode_mad > 0")
+    )
+    usual = lookup(lines, spreads, "game_mode", {"mode_median": "mode_median", "mode_mad": "mode_mad"}, "inner")
+    return usual.where(F.col("kills") > F.col("mode_median") + deviations * F.col("mode_mad"))
+
+
+def kill_outliers_by_mode(spark: SparkSession, folder: str) -> DataFrame:
+    """Current stat lines with far more kills than is usual in their game mode, to spot cheating."""
+    details, matches, _ = facts(spark, folder)
+    modes = matches.where("game_mode IS NOT NULL").select("match_id", fold_name(F.col("game_mode")).alias("game_mode"))
+    lines = latest_versions(details).where("player_total_kills >= 0")
+    played = lines.select("match_id", "player_gamertag", F.col("player_total_kills").alias("kills"))
+    return kill_outliers(played.join(modes.distinct(), "match_id")).select(
+        "match_id", "player_gamertag", "game_mode", "kills", "mode_median", "mode_mad"
+    )

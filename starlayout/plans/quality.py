@@ -134,14 +134,14 @@ def matches_missing_from_wide(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _orphans(check: str, rows: DataFrame, keys: DataFrame, on, broadcast_keys: bool = False) -> DataFrame:
-    """Rows of ``rows`` flagged when no row of ``keys`` (distinct) matches ``on``."""
+    """One row: how many of ``rows`` there are, and how many match no row of ``keys``."""
     present = keys.distinct().withColumn("_hit", F.lit(True))
     if broadcast_keys and fits_broadcast(present):
         present = F.broadcast(present)
     flagged = rows.join(present, on, "left")
-    return flagged.select(
-        F.lit(check).alias("check_name"), F.col("_hit").isNull().cast("int").alias("orphan")
-    )
+    return flagged.agg(
+        F.count(F.lit(1)).alias("total_rows"), F.count_if(F.col("_hit").isNull()).alias("orphan_rows")
+    ).select(F.lit(check).alias("check_name"), "total_rows", "orphan_rows")
 
 
 def referential_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,9 +164,7 @@ def referential_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
     combined = checks[0]
     for check in checks[1:]:
         combined = combined.unionByName(check)
-    return combined.groupBy("check_name").agg(
-        F.count(F.lit(1)).alias("total_rows"), F.sum("orphan").cast("bigint").alias("orphan_rows")
-    )
+    return combined
 
 
 def unknown_lookup_keys(spark: SparkSession, folder: str) -> DataFrame:

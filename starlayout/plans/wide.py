@@ -8,8 +8,9 @@ where they must. Players without a medal row drop out, as do matches without
 one; the lookups are left joins, so unknown medals and maps stay with NULL
 names.
 
-The three fact tables are read from the bucketed store, so both fact joins
-run without an exchange; the lookups are broadcast after a size check.
+The fact tables are read as they are and joined by shuffled joins, which
+adaptive execution can split; only the two jobs that show the co-located joins
+read the bucketed store. The lookups are broadcast after a size check.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from starlayout.operators.joins import colocated_join, lookup
+from starlayout.operators.joins import colocated_join, fits_broadcast, lookup
 from starlayout.operators.measures import distinct_count, mean_at_grain, ranked
 from starlayout.session import BUCKET_JOIN_SETTINGS, derived_session
 from starlayout.sources.bucketed import match_store
@@ -261,6 +262,32 @@ def rank_killing_spree_maps(wide: DataFrame) -> DataFrame:
     return ranked(totals, "total_killing_sprees", ["mapid", "map_name"])
 
 
+def killing_spree_rows(
+    medal_rows: DataFrame, details: DataFrame, matches: DataFrame, medals: DataFrame
+) -> DataFrame:
+    """The Killing Spree rows of the wide relation: match, player, count and map id.
+
+    Medal rows are first narrowed to the Killing Spree medal ids (a small
+    broadcast lookup), so only those rows meet the player and match tables. A
+    repeated player or match row multiplies the medal rows it meets, exactly
+    as in the wide relation.
+    """
+    sprees = medals.where(F.col("name") == KILLING_SPREE).select("medal_id")
+    if fits_broadcast(sprees):
+        sprees = F.broadcast(sprees)
+    rows = medal_rows.join(sprees, "medal_id", "left_semi").select("match_id", "player_gamertag", "count")
+    rows = rows.join(details.select("match_id", "player_gamertag"), ["match_id", "player_gamertag"])
+    return rows.join(matches.select("match_id", "mapid"), "match_id")
+
+
+def killing_sprees_per_map(
+    medal_rows: DataFrame, details: DataFrame, matches: DataFrame, medals: DataFrame, maps: DataFrame
+) -> DataFrame:
+    """Killing Spree totals per map, from static or streamed medal rows."""
+    rows = lookup(killing_spree_rows(medal_rows, details, matches, medals), maps, "mapid", {"name": "map_name"})
+    return rows.groupBy("mapid", "map_name").agg(F.sum("count").cast("bigint").alias("total_killing_sprees"))
+
+
 # --------------------------------------------------------------------- jobs
 
 
@@ -308,4 +335,7 @@ def most_played_map(spark: SparkSession, folder: str) -> DataFrame:
 
 def killing_sprees_by_map(spark: SparkSession, folder: str) -> DataFrame:
     """Maps ranked by Killing Spree medals earned on them."""
-    return rank_killing_spree_maps(wide_relation(spark, folder))
+    details, matches, medal_rows = facts(spark, folder)
+    medals, maps = read_table(spark, folder, "medals"), read_table(spark, folder, "maps")
+    totals = killing_sprees_per_map(medal_rows, details, matches, medals, maps)
+    return ranked(totals, "total_killing_sprees", ["mapid", "map_name"])

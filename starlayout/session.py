@@ -44,13 +44,15 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
 
 
 def derived_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
-    """A child session sharing the catalog and cluster but carrying its own settings.
+    """A child session with the caller's settings and, on top, its own.
 
-    DataFrames built on it keep those settings whenever they are executed,
-    while the caller's session stays untouched.
+    It shares the catalog and cluster. DataFrames built on it keep its
+    settings whenever they are executed, while the caller's session stays
+    untouched.
     """
     child = spark.newSession()
-    for key, value in settings.items():
+    own = {key: value for key, value in spark.conf.getAll.items() if spark.conf.isModifiable(key)}
+    for key, value in {**own, **settings}.items():
         child.conf.set(key, value)
     return child
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import threading
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,18 +56,25 @@ class BucketedStore:
         return f"{self.database}.{name}"
 
     def replace(self, name: str, df: DataFrame, schema_ddl: str, bucketed_input: bool = False) -> None:
-        """Drop the table if present, declare it empty and bucketed, then load ``df``.
+        """Load ``df`` into a new version of the table, then put that in the old one's place.
 
-        A rerun therefore leaves exactly the latest load, never two copies.
+        A rerun leaves exactly the latest load, never two copies. If the load
+        fails, the old table stays as it is. Each version has its own folder,
+        which is kept, so results that read an earlier version stay valid.
         """
         self.ensure_namespace()
-        table = self.qualified(name)
-        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        version = f"{name}_{uuid.uuid4().hex[:12]}"
         self.spark.sql(
-            f"CREATE TABLE {table} ({schema_ddl}) USING parquet "
-            f"CLUSTERED BY ({self.key}) INTO {self.buckets} BUCKETS"
+            f"CREATE TABLE {self.qualified(version)} ({schema_ddl}) USING parquet "
+            f"CLUSTERED BY ({self.key}) INTO {self.buckets} BUCKETS LOCATION '{self.location}/{version}'"
         )
-        self.append(name, df, bucketed_input)
+        try:
+            self.append(version, df, bucketed_input)
+        except Exception:
+            self.spark.sql(f"DROP TABLE {self.qualified(version)}")
+            raise
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+        self.spark.sql(f"ALTER TABLE {self.qualified(version)} RENAME TO {self.qualified(name)}")
 
     def append(self, name: str, df: DataFrame, bucketed_input: bool = False) -> None:
         """Append rows to a stored table, matching columns by name.
@@ -107,20 +115,30 @@ def load_match_facts(store: BucketedStore, tables) -> None:
         store.replace(name, df, STORED_FACT_SCHEMAS[name])
 
 
+#: Source bytes that one bucket holds at most, when the count follows from the data.
+BUCKET_BYTES = 128 << 20
+
 _STORES: dict[tuple[str, str, int, int], BucketedStore] = {}
 _STORES_LOCK = threading.Lock()
 
 
-def match_store(spark: SparkSession, folder: str, buckets: int = 16) -> BucketedStore:
+def match_store(
+    spark: SparkSession, folder: str, buckets: int | None = None, bucket_bytes: int = BUCKET_BYTES
+) -> BucketedStore:
     """The bucketed store of the facts under ``folder``, built once per application
     and again when the source files change.
 
+    Unless given, the number of buckets grows with the source files, from 16 on.
+
     Ingest is a one-off cost; every later query of the same application reads
     the stored tables and joins them without a shuffle.
     """
     app = spark.sparkContext.applicationId
     files = spark.read.format("binaryFile").load([f"{folder.rstrip('/')}/{name}.parquet" for name in STORED_FACT_SCHEMAS])
-    version = files.agg(F.sum(F.xxhash64("path", "modificationTime", "length") % (1 << 32))).first()[0]
+    version, size = files.agg(
+        F.sum(F.xxhash64("path", "modificationTime", "length") % (1 << 32)), F.sum("length")
+    ).first()
+    buckets = buckets or max(16, -(-(size or 0) // bucket_bytes))
     cache_key = (app, folder.rstrip("/"), buckets, version)
     with _STORES_LOCK:
         store = _STORES.get(cache_key)

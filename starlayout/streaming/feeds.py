@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
+from starlayout.session import derived_session
+
 #: Settings of the session that runs stateful stream jobs: state kept in
 #: RocksDB on local disk and snapshotted into the checkpoint, so state can
 #: outgrow executor memory.
@@ -38,12 +40,8 @@ def stream_session(spark: SparkSession, state_partitions: int | None = None) ->
     ``state_partitions`` fixes the number of state partitions of a new
     stateful query (it cannot change after the first run of a checkpoint).
     """
-    child = spark.newSession()
-    for key, value in STREAM_SETTINGS.items():
-        child.conf.set(key, value)
-    if state_partitions is not None:
-        child.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
-    return child
+    partitions = {} if state_partitions is None else {"spark.sql.shuffle.partitions": str(state_partitions)}
+    return derived_session(spark, STREAM_SETTINGS | partitions)
 
 
 def read_feed(

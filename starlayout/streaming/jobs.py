@@ -11,24 +11,17 @@ rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import TimestampType
+from pyspark.sql.types import StructType, TimestampType
 
 from starlayout.functions.calendar import utc_date, utc_hour_start
-from starlayout.operators.joins import fits_broadcast, lookup
+from starlayout.plans.wide import killing_sprees_per_map
 from starlayout.session import BUCKET_JOIN_SETTINGS
 from starlayout.sources.bucketed import match_store
 from starlayout.sources.match_tables import RAW_FACT_SCHEMAS, read_table
 from starlayout.streaming.feeds import BatchLog, read_feed, run_to_end, start, stream_session
 
-#: Exact medal name whose rows are totalled per map.
-KILLING_SPREE = "Killing Spree"
-
 #: Columns and types of the feed files of each fact table.
 FEED_SCHEMAS = RAW_FACT_SCHEMAS
 
@@ -36,34 +29,6 @@ FEED_SCHEMAS = RAW_FACT_SCHEMAS
 # ----------------------------------------------------------------- plans
 
 
-def first_deliveries(stream: DataFrame, key: str, order: str) -> DataFrame:
-    """Pass on each key once: its earliest row by ``order``, never a later one.
-
-    Per key the state holds one flag, set when the key is passed on; a
-    micro-batch that brings several rows of a new key passes the earliest.
-    Keys are spread over the state partitions by hash, so a key with many
-    deliveries costs one small state entry.
-    """
-
-    def emit_new(
-        _key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        best = None
-        for rows in batches:
-            if state.exists or rows.empty:
-                continue
-            candidate = rows.sort_values(order, kind="mergesort").head(1)
-            if best is None or candidate[order].iloc[0] < best[order].iloc[0]:
-                best = candidate
-        if best is not None:
-            state.update((True,))
-            yield best
-
-    return stream.groupBy(key).applyInPandasWithState(
-        emit_new, stream.schema, "seen boolean", "append", GroupStateTimeout.NoTimeout
-    )
-
-
 def hourly_distinct_matches(stream: DataFrame) -> DataFrame:
     """Distinct matches per UTC hour of completion and playlist, updated per batch.
 
@@ -106,34 +71,6 @@ def distinct_kill_totals(stream: DataFrame) -> DataFrame:
     )
 
 
-def killing_sprees_per_map(
-    medal_rows: DataFrame,
-    details: DataFrame,
-    matches: DataFrame,
-    medals: DataFrame,
-    maps: DataFrame,
-) -> DataFrame:
-    """Per-map Killing Spree totals of streamed medal rows joined like the wide relation.
-
-    Medal rows are first narrowed to the Killing Spree medal ids (a small
-    broadcast lookup), so only those rows meet the static player and match
-    tables. A repeated player or match row multiplies the medal rows it
-    meets, exactly as in the wide relation.
-    """
-    sprees = medals.where(F.col("name") == KILLING_SPREE).select("medal_id")
-    if fits_broadcast(sprees):
-        sprees = F.broadcast(sprees)
-    rows = medal_rows.join(sprees, "medal_id", "left_semi").select(
-        "match_id", "player_gamertag", "count"
-    )
-    rows = rows.join(details.select("match_id", "player_gamertag"), ["match_id", "player_gamertag"])
-    rows = rows.join(matches.select("match_id", "mapid"), "match_id")
-    rows = lookup(rows, maps, "mapid", {"name": "map_name"})
-    return rows.groupBy("mapid", "map_name").agg(
-        F.sum("count").cast("bigint").alias("total_killing_sprees")
-    )
-
-
 # --------------------------------------------------------------- runners
 
 
@@ -169,6 +106,33 @@ def ingest_to_end(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
     return log.rows(stream.sparkSession)
 
 
+class FirstDeliveries:
+    """Each key of a feed stored once, as its earliest row of the first batch that brings it.
+
+    A batch is reduced to one row per new key and written to its own folder;
+    keys that earlier batches stored are left out, for which only the key
+    column is read back. Re-running a batch looks at the same earlier batches
+    and replaces its own folder, so a restart neither loses nor repeats a key.
+    """
+
+    def __init__(self, out: str, schema: StructType, key: str, order: str) -> None:
+        self.log = BatchLog(out, schema)
+        self.key = key
+        self.order = order
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        names = batch.columns
+        rows = (
+            batch.groupBy(F.col(self.key).alias("_key"))
+            .agg(F.min_by(F.struct(*names), F.struct(self.order, F.xxhash64(*names))).alias("first"))
+            .select("first.*")
+        )
+        if batch_id > 0:
+            passed = self.log.read(batch.sparkSession).where(F.col("batch_id") < batch_id)
+            rows = rows.join(passed.select(self.key), self.key, "left_anti")
+        self.log.write(rows.select(*names), batch_id)
+
+
 class DailyMapCounts:
     """Daily distinct-match counts per map, kept current batch by batch.
 
@@ -200,7 +164,7 @@ class DailyMapCounts:
             .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         )
         (
-            fresh.repartition("day")
+            fresh.hint("rebalance", F.col("day"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("day", "batch_id")
@@ -219,7 +183,7 @@ class DailyMapCounts:
         )
         (
             recount.select("mapid", "num_matches", "day")
-            .repartition("day")
+            .hint("rebalance", F.col("day"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("day")
@@ -249,8 +213,9 @@ def _stream(spark: SparkSession, feed: str, table: str, files_per_batch: int | N
 def dedup_matches_stream(spark: SparkSession, feed: str, work: str, files_per_batch: int | None = None) -> DataFrame:
     """Each match of the matches feed passed on once, as first delivered."""
     stream = _stream(spark, feed, "matches", files_per_batch)
-    plan = first_deliveries(stream, "match_id", "ingested_at")
-    return run_appending(plan, f"{work}/out", f"{work}/checkpoint")
+    table = FirstDeliveries(f"{work}/out", stream.schema, "match_id", "ingested_at")
+    run_to_end(stream.writeStream, f"{work}/checkpoint", table.apply)
+    return table.log.rows(stream.sparkSession)
 
 
 def matches_per_playlist_hour(spark: SparkSession, feed: str, work: str, files_per_batch: int | None = None) -> DataFrame:

@@ -69,6 +69,8 @@ CASES = {
     "ingest_match_tables": (ingest.ingest_match_tables, ingest.INGEST_MATCH_TABLES_SQL),
     "player_pair_cooccurrence": (graphs.player_pair_cooccurrence, graphs.PLAYER_PAIR_COOCCURRENCE_SQL),
     "medal_pair_cooccurrence": (medals.medal_pair_cooccurrence, medals.MEDAL_PAIR_COOCCURRENCE_SQL),
+    "medal_pair_lift": (medals.medal_pair_lift, medals.MEDAL_PAIR_LIFT_SQL),
+    "kill_outliers_by_mode": (players.kill_outliers_by_mode, players.KILL_OUTLIERS_BY_MODE_SQL),
     "map_win_rate_by_team_size": (players.map_win_rate_by_team_size, players.MAP_WIN_RATE_BY_TEAM_SIZE_SQL),
 }
 
@@ -83,6 +85,8 @@ def test_job_matches_sql(spark, data_root, data_set, name):
 TIMELINE_CASES = {
     "player_sessions": (timelines.player_sessions, timelines.PLAYER_SESSIONS_SQL),
     "cumulative_kills": (timelines.cumulative_kills, timelines.CUMULATIVE_KILLS_SQL),
+    "player_win_streaks": (timelines.player_win_streaks, timelines.PLAYER_WIN_STREAKS_SQL),
+    "playlist_transitions": (timelines.playlist_transitions, timelines.PLAYLIST_TRANSITIONS_SQL),
     "rolling_kill_form": (timelines.rolling_kill_form, timelines.ROLLING_KILL_FORM_SQL),
 }
 
