@@ -158,9 +158,19 @@ def near_duplicate_classes(rows: DataFrame, key: str) -> DataFrame:
         "sketches",
     )
     same_text = ["text_a", "text_b"]
-    firsts = sketches.groupBy(*same_text).agg(F.min("row").alias("first"))
+    # Stored first, so that the join below can split a text with very many copies.
+    repeated = stored(
+        sketches.groupBy(*same_text)
+        .agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("places"))
+        .where("places > 1")
+        .drop("places"),
+        "repeated-texts",
+    )
     copies = stored(
-        sketches.select("row", *same_text).join(firsts, same_text).select("row", "first"), "copies"
+        sketches.select("row", *same_text)
+        .join(repeated, same_text, "left")
+        .select("row", F.coalesce("first", "row").alias("first")),
+        "copies",
     )
     texts = copies.where("row = first").select("row")
     banded = sketches.select("row", "bands").join(texts, "row", "left_semi")
