@@ -27,6 +27,7 @@ from itertools import accumulate
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,7 +59,7 @@ class Pieces:
         self.longest = max(map(len, names))
         one, two, both = self.model.encode(["a", "b", "a b"])
         self.by_word = one + two == both and not any("▁" in name.lstrip("▁") for name in names)
-        self.bytes = [self._bytes_of(i, name) for i, name in zip(ids, names, strict=True)]
+        self.bytes = pa.array([self._bytes_of(i, name) for i, name in zip(ids, names, strict=True)], pa.large_binary())
         self.guard = len(self.model.encode(_GUARD))
         self.words: dict[str, bytes] = {}
         self.fragments: dict[str, list[int]] = {}
@@ -94,10 +95,17 @@ class Pieces:
         find = self.words.__getitem__
         return [b"".join(map(find, words)) for words in split]
 
-    def decode(self, ids: Iterable[int]) -> str:
-        """The text of a sequence of ids, without the space put before it."""
-        text = b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace")
-        return text.removeprefix(" ")
+    def decode(self, ids: pa.ListArray) -> list[str]:
+        """The text of each list of ids, without the space put before it; empty for null.
+
+        Arrow lays the bytes of all ids end to end, so no Python object is made per id.
+        """
+        found = self.bytes.take(ids.flatten())
+        starts = np.frombuffer(found.buffers()[1], np.int64, len(found) + 1)
+        lengths = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+        ends = starts[np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])].tolist()
+        data = memoryview(found.buffers()[2] or b"")
+        return [str(data[a:b], "utf-8", "replace").removeprefix(" ") for a, b in zip(ends, ends[1:])]
 
     def fragment(self, text: str) -> list[int]:
         """The ids of a short stretch of text encoded by itself, as in mid-text."""
@@ -342,8 +350,6 @@ def decode_ids(proto: bytes, ids: str = "token_ids") -> Column:
 
     @F.arrow_udf("string")
     def decoded(column: pa.Array) -> pa.Array:
-        pieces = load(proto)
-        rows = (row.as_py() for row in column)
-        return pa.array((None if row is None else pieces.decode(row) for row in rows), pa.string())
+        return pa.array(load(proto).decode(column), pa.string(), mask=column.is_null().to_numpy(zero_copy_only=False))
 
     return decoded(F.col(ids))

@@ -48,5 +48,15 @@ def test_word_splitting_joins_up(proto):
         assert " ".join(pieces.split(text)) == text
 
 
+def test_decoding_keeps_nulls_and_mends_broken_bytes(spark, proto):
+    library = sentencepiece.SentencePieceProcessor(model_proto=proto)
+    half = library.encode("🦜")[:-1]  # made up: a character cut in two
+    lists = [None, [], half, library.encode("a b"), None]
+    rows = spark.createDataFrame([(i, ids) for i, ids in enumerate(lists)], "i int, token_ids array<int>").coalesce(1)
+    found = [row[0] for row in rows.orderBy("i").select(decode_ids(proto)).collect()]
+    assert found[:2] + found[3:] == [None, "", "a b", None]
+    assert found[2].strip("\ufffd") == ""
+
+
 def test_no_documents(spark, proto):
     assert encode_texts(spark.createDataFrame([], "doc_id long, text string"), proto).count() == 0
