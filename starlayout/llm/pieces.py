@@ -259,7 +259,9 @@ def encode_texts(docs: DataFrame, proto: bytes, giant: int = GIANT_CHARS, chunk:
     def encoded(column: pa.Array) -> pa.Array:
         return _id_lists(_encoded(column, proto))
 
-    short = docs.where(length <= giant).withColumn(ids, encoded("text"))
+    # Marked so that the optimizer does not encode again for every later use of the ids.
+    encode_once = encoded.asNondeterministic()
+    short = docs.where(length <= giant).withColumn(ids, encode_once("text"))
     rows, key = keyed(docs.where(length > giant))
     giants = _encode_giants(rows.select(F.col(key).alias("row"), "text"), proto, chunk)
     giants = giants.select(F.col("row").alias(key), F.col("ids").alias(ids))
