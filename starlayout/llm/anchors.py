@@ -25,12 +25,16 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Stretches(NamedTuple):
-    """Neighbouring run starts with one anchor: where they begin and how many."""
+    """Neighbouring run starts with one anchor: where they begin and how many.
+
+    ``again`` tells where the anchor occurs more than once, as it does if two of the runs are equal.
+    """
 
     anchor: np.ndarray
     content: np.ndarray
     start: np.ndarray
     count: np.ndarray
+    again: np.ndarray
 
 
 def gram_hashes(data: np.ndarray) -> np.ndarray:
@@ -74,7 +78,7 @@ def stretches(data: np.ndarray, offsets: np.ndarray, common: np.ndarray) -> Stre
         parts.append(found._replace(start=found.start + low))
     if not parts:
         none = np.zeros(0, np.int64)
-        return Stretches(none.view(np.uint64), none.view(np.uint64), none, none)
+        return Stretches(none.view(np.uint64), none.view(np.uint64), none, none, none.astype(bool))
     return Stretches(*map(np.concatenate, zip(*parts, strict=True)))
 
 
@@ -96,7 +100,17 @@ def _piece_stretches(data: np.ndarray, offsets: np.ndarray, common: np.ndarray)
         start = np.repeat(start, parts) + nth * SPREAD
         count = np.minimum(np.repeat(count, parts) - nth * SPREAD, SPREAD)
     content = mix(_run_hash(grams, start) * _ODD + _run_hash(grams, start + count - 1) + count.astype(np.uint64))
-    return Stretches(least[start], content, start, count)
+    return Stretches(least[start], content, start, count, _occurs_again(rank, least, start, count))
+
+
+def _occurs_again(rank: np.ndarray, least: np.ndarray, start: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """Whether a stretch holds two equal anchors; these have no other anchor between them."""
+    most = ~_sliding_min(~np.pad(least, SPREAD - 1), SPREAD)
+    anchors = np.flatnonzero(rank == most)
+    equal = np.concatenate([[0], np.cumsum(rank[anchors[1:]] == rank[anchors[:-1]])])
+    first = np.searchsorted(anchors, start)
+    last = np.searchsorted(anchors, start + count + SPREAD - 1) - 1
+    return equal[last] > equal[first]
 
 
 def _run_hash(grams: np.ndarray, start: np.ndarray) -> np.ndarray:

@@ -28,7 +28,7 @@ SHALLOW = 24
 SAMPLE_ROWS = 2_000
 SLICE_BYTES = 1 << 20
 _ODD = np.uint64(0x9E3779B97F4A7C15)
-_STRETCH = "anchor long, content long, row long, start long, count long"
+_STRETCH = "anchor long, content long, row long, start long, count long, again boolean"
 
 
 class BlindTrie:
@@ -150,29 +150,33 @@ def _anchored(common: np.ndarray):
             rows = batch.column("row").to_numpy()[at]
             columns = [found.anchor.view(np.int64), found.content.view(np.int64), rows, found.start - offsets[at], found.count]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, pa.int64()) for c in columns], names=["anchor", "content", "row", "start", "count"]
+                [*(pa.array(c, pa.int64()) for c in columns), pa.array(found.again)],
+                names=["anchor", "content", "row", "start", "count", "again"],
             )
 
     return anchored
 
 
 def _compare_stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Mark stretches equal to an earlier one; of the others keep those that may still share bytes."""
+    """Mark stretches equal to an earlier one; of the others keep those that may still share bytes.
+
+    They may share them with another stretch or, if the anchor occurs again, with themselves.
+    """
     batches = [batch for batch in batches if len(batch)]
     if not batches:
         return
     table = pa.Table.from_batches(batches)
     columns = [column.to_numpy() for column in table.columns]
     order = np.lexsort((columns[3], columns[2], columns[1], columns[0]))
-    anchor, content, row, start, count = (column[order] for column in columns)
+    anchor, content, row, start, count, again = (column[order] for column in columns)
     new_anchor = np.concatenate([[True], anchor[1:] != anchor[:-1]])
     first = new_anchor | np.concatenate([[True], content[1:] != content[:-1]])
     number = np.cumsum(new_anchor) - 1
-    open_ = first & ((np.bincount(number, first)[number] > 1) | (anchor < 0))
+    open_ = first & ((np.bincount(number, first)[number] > 1) | (anchor < 0) | again)
     keep = open_ | ~first
-    out = [x[keep] for x in (anchor, content, row, start, count, ~first)]
+    out = [x[keep] for x in (anchor, content, row, start, count, again, ~first)]
     yield pa.RecordBatch.from_arrays(
-        list(map(pa.array, out)), names=["anchor", "content", "row", "start", "count", "repeated"]
+        list(map(pa.array, out)), names=["anchor", "content", "row", "start", "count", "again", "repeated"]
     )
 
 

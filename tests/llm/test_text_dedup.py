@@ -61,6 +61,18 @@ def test_repeated_passages_equal_brute_force(spark, texts):
     assert [(bytes(row.kept), len(row.removed)) for row in found] == expected_passages(in_order)
 
 
+def test_short_periodic_texts_equal_brute_force(spark):
+    rng = random.Random(5)
+    texts = ["ab" * 80, "hetiwh " * 20, "a" * (69 + 99), "c" * (3 * 69 + 99)]
+    for length in range(101, 169):
+        period = "".join(rng.choice("abcdefgh ") for _ in range(rng.randint(1, length - 100)))
+        texts.append((period * length)[:length])
+        texts.append(f"{words(rng, 30)}{(period[::-1] * length)[:length]}{words(rng, 30)}")
+    rows, key, in_order = ordered(table(spark, texts))
+    found = cut_repeated_passages(rows, key).orderBy(key).collect()
+    assert [(bytes(row.kept), len(row.removed)) for row in found] == expected_passages(in_order)
+
+
 def test_blind_trie_finds_longest_common_prefix():
     rng = random.Random(1)
     strings = ["".join(rng.choice("ab") for _ in range(rng.randint(8, 12))).encode() for _ in range(300)]
