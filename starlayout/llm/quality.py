@@ -21,6 +21,9 @@ from starlayout.llm.words import FOLDED, distinct_per_row, word_hashes
 MOST_RATED = 10_000
 #: How far a word's grades must stray from the average, in standard deviations.
 LEAST_EVIDENCE = 8.0
+#: The same for words that have a grade at least twice as often as the average, such as rare insults.
+#: Common words stray this far by small differences, which would blur the grades.
+LEAST_EVIDENCE_IF_TWICE = 4.0
 PASSES = 300
 #: Selected documents get the top grade with this probability at least.
 LEAST_PROBABILITY = 0.5
@@ -70,12 +73,13 @@ def fit_grades(words: np.ndarray, rows: np.ndarray, grades: np.ndarray, n_grades
     if len(np.unique(grades)) < 2:
         return GradeModel(np.zeros(0, np.uint64), np.zeros(0), np.full(n_grades - 1, -40.0))
     known, column, seen = np.unique(words, return_inverse=True, return_counts=True)
-    evidence = np.zeros(len(known))
+    telling = np.zeros(len(known), bool)
     for grade in range(n_grades):
         share = np.clip((grades == grade).mean(), 1 / n, 1 - 1 / n)
         found = np.bincount(column, grades[rows] == grade)
-        evidence = np.maximum(evidence, np.abs(found - seen * share) / np.sqrt(seen * share * (1 - share)))
-    telling = (evidence >= LEAST_EVIDENCE) & (seen >= 3)
+        evidence = np.abs(found - seen * share) / np.sqrt(seen * share * (1 - share))
+        telling |= evidence >= np.where(found >= 2 * seen * share, LEAST_EVIDENCE_IF_TWICE, LEAST_EVIDENCE)
+    telling &= seen >= 2
     used = telling[column]
     column, rows, known = (np.cumsum(telling) - 1)[column[used]], rows[used], known[telling]
 

@@ -26,6 +26,25 @@ def test_grades_of_documents_not_trained_on(spark, data_root):
     assert kept[0] < 0.1 and kept[1] < 0.1 and kept[2] > 0.98
 
 
+def test_toxic_documents_of_a_small_language_are_left_out(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
+    ratings = ratings_from_labels(spark.read.parquet(f"{data_root}/sf0.1/labels.parquet"))
+    held_out = F.col("doc_id") % 4 == 0
+    model = train_grades(docs, ratings.where(~held_out))
+    toxic = docs.where("lang = 'es'").join(ratings.where(held_out & (F.col("grade") == 0)), "doc_id")
+    kept = toxic.select(F.avg((rate(model)["top_probability"] >= 0.5).cast("int"))).first()[0]
+    assert kept < 0.5
+
+
+def test_few_ratings_suffice_to_leave_out_toxic_documents(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
+    ratings = ratings_from_labels(spark.read.parquet(f"{data_root}/sf0.001/labels.parquet"))
+    good = rate(train_grades(docs, ratings))["top_probability"] >= 0.5
+    found = docs.join(ratings, "doc_id").groupBy("grade").agg(F.avg(good.cast("int")).alias("kept"))
+    kept = {row.grade: row.kept for row in found.collect()}
+    assert kept[0] < 0.5 and kept[2] > 0.98
+
+
 def test_grades_without_ratings_and_with_odd_texts(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (None, "x y"), (2, "")], "doc_id long, text string")
     model = train_grades(docs, spark.createDataFrame([(1, None), (9, 2)], "doc_id long, grade int"))
