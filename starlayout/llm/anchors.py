@@ -22,6 +22,8 @@ COMMON_BITS = 20
 #: Data read at a time, which bounds scratch memory.
 PIECE_BYTES = 1 << 20
 _ODD = np.uint64(0x9E3779B97F4A7C15)
+#: Set in the rank of common grams, so that any other gram comes first.
+_COMMON = np.uint64(1 << 63)
 
 
 class Stretches(NamedTuple):
@@ -84,7 +86,7 @@ def stretches(data: np.ndarray, offsets: np.ndarray, common: np.ndarray) -> Stre
 
 def _piece_stretches(data: np.ndarray, offsets: np.ndarray, common: np.ndarray) -> Stretches:
     grams = gram_hashes(data)
-    rank = grams | (common[grams >> np.uint64(63 - COMMON_BITS)].astype(np.uint64) << np.uint64(63))
+    rank = grams | (common[grams >> np.uint64(63 - COMMON_BITS)].astype(np.uint64) * _COMMON)
     least = _sliding_min(rank, SPREAD)
     row_ends = np.repeat(offsets[1:], np.diff(offsets))[: len(least)]
     inside = np.arange(WINDOW, WINDOW + len(least)) <= row_ends
@@ -99,8 +101,8 @@ def _piece_stretches(data: np.ndarray, offsets: np.ndarray, common: np.ndarray)
         nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
         start = np.repeat(start, parts) + nth * SPREAD
         count = np.minimum(np.repeat(count, parts) - nth * SPREAD, SPREAD)
-    content = mix(_run_hash(grams, start) * _ODD + _run_hash(grams, start + count - 1) + count.astype(np.uint64))
-    return Stretches(least[start], content, start, count, _occurs_again(rank, least, start, count))
+    content = mix(run_hash(grams, start) * _ODD + run_hash(grams, start + count - 1) + count.astype(np.uint64))
+    return Stretches(least[start] & ~_COMMON, content, start, count, _occurs_again(rank, least, start, count))
 
 
 def _occurs_again(rank: np.ndarray, least: np.ndarray, start: np.ndarray, count: np.ndarray) -> np.ndarray:
@@ -113,7 +115,7 @@ def _occurs_again(rank: np.ndarray, least: np.ndarray, start: np.ndarray, count:
     return equal[last] > equal[first]
 
 
-def _run_hash(grams: np.ndarray, start: np.ndarray) -> np.ndarray:
+def run_hash(grams: np.ndarray, start: np.ndarray) -> np.ndarray:
     """A hash of the ``WINDOW`` bytes from each start, from grams that cover them."""
     x = grams[start]
     for shift in (*range(GRAM, WINDOW - GRAM, GRAM), WINDOW - GRAM):

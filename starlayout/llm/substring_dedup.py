@@ -6,6 +6,10 @@ stretch equal to an earlier one as a whole is settled by its hash. The suffixes
 at the edges of repeated passages are sorted from shallow to deep: multikey
 passes over eight bytes at a time separate most of them at a small depth, and
 blind tries order the groups that still agree.
+
+An anchor that very many stretches share is crowded. Its stretches are dealt
+out by their content, and those that differ are cut into their runs, which are
+dealt out and settled by hash too. So no task gathers all places of a phrase.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlayout.llm.anchors import COMMON_BITS, WINDOW, gram_hashes, stretches
+from starlayout.llm.anchors import COMMON_BITS, WINDOW, gram_hashes, run_hash, stretches
 from starlayout.llm.tables import slices, stored
 from starlayout.llm.words import mix, text_bytes
 
@@ -26,9 +30,14 @@ from starlayout.llm.words import mix, text_bytes
 SHALLOW = 24
 #: Documents read to learn which phrases are common. It steers where work is done, not results.
 SAMPLE_ROWS = 2_000
+#: Stretches with one anchor that are compared in one task. An anchor with more is crowded.
+MOST_TOGETHER = 1_000
 SLICE_BYTES = 1 << 20
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _STRETCH = "anchor long, content long, row long, start long, count long, again boolean"
+#: ``spread`` is the number of groups over which a crowded anchor's equal stretches are dealt, else 0.
+_SPREAD_OUT = _STRETCH + ", spread long"
+_COMPARED = _SPREAD_OUT + ", repeated boolean"
 
 
 class BlindTrie:
@@ -161,6 +170,7 @@ def _compare_stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordB
     """Mark stretches equal to an earlier one; of the others keep those that may still share bytes.
 
     They may share them with another stretch or, if the anchor occurs again, with themselves.
+    Those of a crowded anchor always stay, as others may be in another partition.
     """
     batches = [batch for batch in batches if len(batch)]
     if not batches:
@@ -168,18 +178,57 @@ def _compare_stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordB
     table = pa.Table.from_batches(batches)
     columns = [column.to_numpy() for column in table.columns]
     order = np.lexsort((columns[3], columns[2], columns[1], columns[0]))
-    anchor, content, row, start, count, again = (column[order] for column in columns)
+    anchor, content, row, start, count, again, spread = (column[order] for column in columns)
     new_anchor = np.concatenate([[True], anchor[1:] != anchor[:-1]])
     first = new_anchor | np.concatenate([[True], content[1:] != content[:-1]])
     number = np.cumsum(new_anchor) - 1
-    open_ = first & ((np.bincount(number, first)[number] > 1) | (anchor < 0) | again)
+    open_ = first & ((np.bincount(number, first)[number] > 1) | (spread > 0) | again)
     keep = open_ | ~first
-    out = [x[keep] for x in (anchor, content, row, start, count, again, ~first)]
+    out = [x[keep] for x in (anchor, content, row, start, count, again, spread, ~first)]
     yield pa.RecordBatch.from_arrays(
-        list(map(pa.array, out)), names=["anchor", "content", "row", "start", "count", "again", "repeated"]
+        list(map(pa.array, out)),
+        names=["anchor", "content", "row", "start", "count", "again", "spread", "repeated"],
+    )
+
+
+def _settled(crowded: DataFrame) -> DataFrame:
+    """Mark stretches of crowded anchors that equal an earlier one.
+
+    Equal ones meet in groups first, which leave one entry each for the second round.
+    """
+    group = F.pmod(F.xxhash64("row"), F.col("spread"))
+    dealt = crowded.repartition("anchor", "content", group)
+    once = stored(dealt.mapInArrow(_compare_stretches, _COMPARED), "stretches")
+    rest = once.where("not repeated").drop("repeated").repartition("anchor", "content")
+    return once.where("repeated").unionByName(
+        stored(rest.mapInArrow(_compare_stretches, _COMPARED), "stretches")
     )
 
 
+def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut stretches into their runs, each an entry with its own content."""
+    for batch in slices(batches, "text", SLICE_BYTES):
+        data, offsets = text_bytes(batch.column("text"))
+        edges = batch.column("edges")
+        flat = edges.flatten()
+        anchor, start, count, spread = (
+            flat.field(c).to_numpy(zero_copy_only=False) for c in ("anchor", "start", "count", "spread")
+        )
+        of_text = np.repeat(np.arange(len(batch)), pc.list_value_length(edges).to_numpy(zero_copy_only=False))
+        nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        start, of_text = np.repeat(start, count) + nth, np.repeat(of_text, count)
+        at, content = offsets[of_text] + start, np.zeros(len(start), np.uint64)
+        for low in range(0, len(data), SLICE_BYTES):  # a single text may be long
+            here = (at >= low) & (at < low + SLICE_BYTES)
+            grams = gram_hashes(data[low : low + SLICE_BYTES + WINDOW - 1])
+            content[here] = run_hash(grams, at[here] - low)
+        row, one = batch.column("row").to_numpy()[of_text], np.ones(len(start), np.int64)
+        columns = [np.repeat(anchor, count), content.view(np.int64), row, start, one, one == 0, np.repeat(spread, count)]
+        yield pa.RecordBatch.from_arrays(
+            list(map(pa.array, columns)), names=["anchor", "content", "row", "start", "count", "again", "spread"]
+        )
+
+
 def _edges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut the bytes of the stretches that must be compared out of their texts."""
     for batch in slices(batches, "text"):
@@ -249,23 +298,28 @@ def cut_repeated_passages(rows: DataFrame, key: str) -> DataFrame:
     inside a character, ``removed`` as spans from ``low`` up to ``high``).
     """
     texts = rows.select(F.col(key).alias("row"), F.coalesce("text", F.lit("")).alias("text"))
-    found = texts.mapInArrow(_anchored(_common_grams(texts)), _STRETCH)
-    # Passages in very many documents have a common anchor (a negative number).
-    # These meet in 64 groups first, which leave one entry for each content.
-    group = F.when(F.col("anchor") < 0, F.pmod("row", F.lit(64))).otherwise(0)
-    compared = _STRETCH + ", repeated boolean"
-    once = stored(found.repartition("anchor", group).mapInArrow(_compare_stretches, compared), "stretches")
-    rest = once.where("not repeated").drop("repeated").repartition("anchor")
-    twice = stored(rest.mapInArrow(_compare_stretches, compared), "stretches")
-
-    edges = twice.where("not repeated").groupBy("row").agg(
-        F.collect_list(F.struct("anchor", "start", "count")).alias("edges")
+    found = stored(texts.mapInArrow(_anchored(_common_grams(texts)), _STRETCH), "stretches")
+    crowds = found.groupBy("anchor").count().where(F.col("count") > MOST_TOGETHER)
+    crowds = crowds.select("anchor", F.ceil(F.col("count") / MOST_TOGETHER).alias("spread"))
+    crowds = stored(crowds, "crowds")
+    found = found.join(F.broadcast(crowds), "anchor", "left").select(
+        *found.columns, F.coalesce("spread", F.lit(0)).cast("long").alias("spread")
     )
-    cut_out = texts.join(edges.hint("shuffle_hash"), "row", "left").mapInArrow(
+    together = found.where("spread = 0").repartition("anchor")
+    compared = stored(together.mapInArrow(_compare_stretches, _COMPARED), "stretches")
+    crowded = _settled(found.where("spread > 0"))
+
+    def by_row(stretches: DataFrame) -> DataFrame:
+        entry = F.struct("anchor", "start", "count", "spread")
+        edges = stretches.where("not repeated").groupBy("row").agg(F.collect_list(entry).alias("edges"))
+        return edges.hint("shuffle_hash")
+
+    runs = _settled(texts.join(by_row(crowded), "row").select("row", "text", "edges").mapInArrow(_runs, _SPREAD_OUT))
+    cut_out = texts.join(by_row(compared), "row", "left").mapInArrow(
         _edges, "anchor long, row long, start long, count long, bytes binary"
     )
     sorted_out = cut_out.repartition("anchor").mapInArrow(_sort_edges, "row long, low long, high long")
-    whole = once.unionByName(twice).where("repeated").select(
+    whole = compared.unionByName(crowded).unionByName(runs).where("repeated").select(
         "row", F.col("start").alias("low"), (F.col("start") + F.col("count") + WINDOW - 1).alias("high")
     )
     passages = whole.union(sorted_out).groupBy("row").agg(

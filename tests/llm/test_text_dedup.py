@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from starlayout.llm import substring_dedup
 from starlayout.llm.line_dedup import cut_repeated_lines
 from starlayout.llm.minhash import drop_near_duplicates, near_duplicate_classes, signatures
 from starlayout.llm.substring_dedup import BlindTrie, common_prefix, cut_repeated_passages
@@ -73,6 +74,26 @@ def test_short_periodic_texts_equal_brute_force(spark):
     assert [(bytes(row.kept), len(row.removed)) for row in found] == expected_passages(in_order)
 
 
+def test_no_task_gathers_a_passage_of_very_many_documents(spark, monkeypatch):
+    """A passage that only later documents hold, each time between other words."""
+    rng = random.Random(9)
+    passage = words(rng, 40)
+    texts = [words(rng, 30) for _ in range(2100)]
+    texts += [f"{words(rng, 12)}{passage[rng.randint(0, 9):]}{words(rng, 12)}" for _ in range(1500)]
+    sort_edges = substring_dedup._sort_edges
+
+    def few_edges(batches):
+        batches = list(batches)
+        anchors = Counter(anchor for batch in batches for anchor in batch.column("anchor").to_pylist())
+        assert max(anchors.values(), default=0) <= 1000
+        return sort_edges(batches)
+
+    monkeypatch.setattr(substring_dedup, "_sort_edges", few_edges)
+    rows, key, in_order = ordered(table(spark, texts))
+    found = cut_repeated_passages(rows, key).orderBy(key).collect()
+    assert [(bytes(row.kept), len(row.removed)) for row in found] == expected_passages(in_order)
+
+
 def test_blind_trie_finds_longest_common_prefix():
     rng = random.Random(1)
     strings = ["".join(rng.choice("ab") for _ in range(rng.randint(8, 12))).encode() for _ in range(300)]
