@@ -71,6 +71,10 @@ class Pieces:
             return b""
         return " ⁇ ".encode() if self.model.is_unknown(i) else name.replace("▁", " ").encode()
 
+    def spaced(self, text: str) -> str:
+        """The text with U+2581 as a space, since the model reads both alike."""
+        return text.replace("▁", " ") if self.by_word else text
+
     def split(self, text: str) -> list[str]:
         """Words whose encodings, in order, are the text's; further spaces lead a word."""
         end = len(text.rstrip(" "))
@@ -84,7 +88,7 @@ class Pieces:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as 32-bit numbers."""
-        split = [self.split(text) for text in texts]
+        split = [self.split(self.spaced(text)) for text in texts]
         missing = set().union(*split) - self.words.keys()
         if len(self.words) + len(missing) > MOST_WORDS:
             self.words.clear()
@@ -276,7 +280,7 @@ def _encode_giants(texts: DataFrame, proto: bytes, chunk: int) -> DataFrame:
         for batch in slices(batches, "text"):
             out = []
             for row, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                text = " " + text
+                text = " " + load(proto).spaced(text)
                 # A model that joins words has no clean cuts; such texts stay whole.
                 ends = cuts(text, chunk) if load(proto).by_word else [(0, False), (len(text), False)]
                 for nth, ((left, open_left), (right, open_right)) in enumerate(zip(ends, ends[1:])):

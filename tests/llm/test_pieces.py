@@ -9,7 +9,8 @@ import sentencepiece
 from starlayout.llm.pieces import count_tokens, cuts, decode_ids, encode_texts, load, read_model
 
 ODD = [None, "", " ", "   ", "a", " a", "a ", "a  b", "  a  b  ", "one two\nthree\t four", "<s> </s> <unk> <0x0A>",
-       "▁x ▁", "naïve café 東京 🦜🦜", "\x00 　 ﬁ", "x" * 3000, "word " * 50]
+       "▁x ▁", "naïve café 東京 🦜🦜", "\x00 　 ﬁ", "x" * 3000, "word " * 50,
+       "▁▂▃ ▁ ▁ x", " ▁ ▁ x", "▁▂▃ " * 30]
 
 
 @pytest.fixture(scope="module")
