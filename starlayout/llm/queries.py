@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlayout.llm import line_dedup, minhash, mixing, nearest, pieces, quality, substring_dedup, warc
+from starlayout.llm import (
+    line_dedup,
+    minhash,
+    mixing,
+    nearest,
+    pieces,
+    quality,
+    shingle_join,
+    substring_dedup,
+    warc,
+)
 from starlayout.llm.tables import keyed, named
 
 #: Documents with more tokens do not fit a training sequence.
@@ -111,3 +121,12 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     rows, key = keyed(_read(spark, folder, "documents").select("doc_id", "text"))
     classes = minhash.near_duplicate_classes(rows, key).withColumnRenamed(key, "doc_id")
     return named(classes, rows, key, ["doc_id", "duplicate_of"])
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its number of shingles and the first document it is linked to."""
+    rows, key = keyed(_read(spark, folder, "documents").select("doc_id", "text"))
+    groups = shingle_join.similar_documents(rows, key).select(
+        F.col(key).alias("doc_id"), "n_shingles", F.col("component").alias("component_id")
+    )
+    return named(groups, rows, key, ["doc_id", "component_id"])

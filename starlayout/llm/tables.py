@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from starlayout.session import new_run_folder, scoped_settings
 
-#: Text handed to one round of NumPy or tokenizer work.
+#: Text handed to one round of NumPy or tokenizer work, and the most rows of it.
 SLICE_BYTES = 4 << 20
+SLICE_ROWS = 4096
 #: Size of the batches that pass between Spark and Python while a step is stored.
 BATCH_BYTES = str(8 << 20)
 
@@ -70,13 +71,13 @@ def named(df: DataFrame, rows: DataFrame, key: str, columns: list[str], id_colum
 def slices(
     batches: Iterable[pa.RecordBatch], column: str, most_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches so that each holds about as much text; one row at least."""
+    """Cut Arrow batches so that each holds about as much text; 1 to ``SLICE_ROWS`` rows each."""
     for batch in batches:
         ends = np.cumsum(text_sizes(batch.column(column)))
         at = 0
         while at < len(ends):
             before = ends[at - 1] if at else 0
-            stop = max(at + 1, int(np.searchsorted(ends, before + most_bytes, "right")))
+            stop = max(at + 1, int(np.searchsorted(ends[: at + SLICE_ROWS], before + most_bytes, "right")))
             yield batch.slice(at, stop - at)
             at = stop
     # An idle worker process would keep this memory.

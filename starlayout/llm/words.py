@@ -46,6 +46,8 @@ def _alphabet(fold_case: bool, split_symbols: bool) -> Alphabet:
 
 #: Words between ASCII white space, as written.
 PLAIN = _alphabet(fold_case=False, split_symbols=False)
+#: The same words with A to Z in lower case.
+LOWERED = _alphabet(fold_case=True, split_symbols=False)
 #: Lower-cased words, with runs of symbols as words of their own.
 FOLDED = _alphabet(fold_case=True, split_symbols=True)
 
@@ -116,12 +118,14 @@ def _hash_block(
     return mix((sums[ends] - sums[starts]) * inverses[starts]), starts
 
 
-def shingles(column: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
+def shingles(
+    column: pa.Array, length: int, alphabet: Alphabet = PLAIN
+) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of each text's runs of ``length`` words, and where each text's begin.
 
     A text with fewer words is a single run; one without words has none.
     """
-    words, first = word_hashes(column)
+    words, first = word_hashes(column, alphabet)
     counts = np.diff(first)
     missing = np.where((counts > 0) & (counts < length), length - counts, 0)
     if missing.any():
@@ -141,8 +145,10 @@ def shingles(column: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
 def distinct_per_row(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each row's distinct hashes, cut to 48 bits, with their row and count, in order.
 
-    Takes up to 65,536 rows, Arrow's batches being smaller.
+    Takes up to 65,536 rows, more than a slice of a batch holds.
     """
+    if len(first) > 1 << 16:
+        raise ValueError("too many rows for one call")
     rows = np.repeat(np.arange(len(first) - 1, dtype=np.uint64), np.diff(first))
     keys = np.sort((rows << np.uint64(48)) | (hashes >> np.uint64(16)))
     new = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, int)
