@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _flatten(parents: DataFrame) -> DataFrame:
+def flatten_forest(parents: DataFrame) -> DataFrame:
     """Point every root of a (root, parent) forest at the top of its tree.
 
     Each pass doubles the distance jumped, so a chain of n needs log2(n) passes.
@@ -56,7 +56,7 @@ def link_components(links: DataFrame, left: str, right: str) -> DataFrame:
     nodes = edges.select(F.explode(F.array("high", "low")).alias("node")).distinct()
     labels = nodes.withColumn("component", F.col("node"))
     while not edges.isEmpty():
-        parents = _flatten(
+        parents = flatten_forest(
             edges.groupBy(F.col("high").alias("root")).agg(F.min("low").alias("parent"))
         )
         labels = _moved(labels, "component", parents).select("node", "component").checkpoint()
