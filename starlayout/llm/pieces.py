@@ -1,8 +1,9 @@
 """SentencePiece encoding, decoding and counting, with ids equal to the library's.
 
 No piece of such a vocabulary reaches from a word into the space after it, so a
-text's pieces are those of its words, and a word met before is looked up. Only
-the rare model for which that fails is given whole texts.
+long text's pieces are those of its stretches between spaces, and the library is
+never given much at once. Only the rare model for which that fails is given
+whole texts.
 
 Giant texts are cut into chunks that are encoded in parallel. A cut goes before
 a space if the chunk has one. Where a word is longer than a chunk the cut falls
@@ -34,8 +35,11 @@ from pyspark.sql import functions as F
 
 from starlayout.llm.tables import keyed, slices, stored, unused
 
-#: Words remembered by a worker process; it starts afresh when they are more.
-MOST_WORDS = 400_000
+#: Characters that the library is given in one piece, if they hold a space, and bytes in one call.
+STRETCH_CHARS = 16_384
+CALL_BYTES = 512 << 10
+#: Fragments of words remembered by a worker process; it starts afresh when they are more.
+MOST_FRAGMENTS = 50_000
 #: Texts of more characters are cut into chunks.
 GIANT_CHARS = 32_768
 CHUNK_CHARS = 8_192
@@ -50,7 +54,7 @@ CLEAN: State = (0, 0)
 
 
 class Pieces:
-    """A SentencePiece model that encodes texts word by word."""
+    """A SentencePiece model that encodes long texts in stretches."""
 
     def __init__(self, proto: bytes) -> None:
         self.model = sentencepiece.SentencePieceProcessor(model_proto=proto)
@@ -61,7 +65,6 @@ class Pieces:
         self.by_word = one + two == both and not any("▁" in name.lstrip("▁") for name in names)
         self.bytes = pa.array([self._bytes_of(i, name) for i, name in zip(ids, names, strict=True)], pa.large_binary())
         self.guard = len(self.model.encode(_GUARD))
-        self.words: dict[str, bytes] = {}
         self.fragments: dict[str, list[int]] = {}
 
     def _bytes_of(self, i: int, name: str) -> bytes:
@@ -75,29 +78,32 @@ class Pieces:
         """The text with U+2581 as a space, since the model reads both alike."""
         return text.replace("▁", " ") if self.by_word else text
 
-    def split(self, text: str) -> list[str]:
-        """Words whose encodings, in order, are the text's; further spaces lead a word."""
+    def split(self, text: str, most: int = STRETCH_CHARS) -> list[str]:
+        """Stretches of up to ``most`` characters whose encodings, in order, are the text's.
+
+        They are divided by single spaces, which the library puts back; further
+        spaces lead a stretch. A longer word is a stretch of its own.
+        """
         end = len(text.rstrip(" "))
-        if not self.by_word or not end:
-            return [text]
-        if end == len(text) and text[0] != " " and "  " not in text:
-            return text.split(" ")
-        words = _GAP.split(text[:end])
-        words[-1] += text[end:]
-        return words
+        out, low = [], 0
+        while self.by_word and end - low > most:
+            at = text.rfind(" ", low + 1, low + most + 1)
+            while at > low and text[at - 1] == " ":
+                at -= 1
+            if at <= low:
+                gap = _GAP.search(text, low + 1, end)
+                if not gap:
+                    break
+                at = gap.start()
+            out.append(text[low:at])
+            low = at + 1
+        return [*out, text[low:]]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as 32-bit numbers."""
         split = [self.split(self.spaced(text)) for text in texts]
-        missing = set().union(*split) - self.words.keys()
-        if len(self.words) + len(missing) > MOST_WORDS:
-            self.words.clear()
-            missing = set().union(*split)
-        missing = list(missing)
-        for word, ids in zip(missing, self.model.encode(missing, num_threads=1), strict=True):
-            self.words[word] = array("i", ids).tobytes()
-        find = self.words.__getitem__
-        return [b"".join(map(find, words)) for words in split]
+        ids = iter(self.model.encode([stretch for stretches in split for stretch in stretches], num_threads=1))
+        return [b"".join(array("i", next(ids)).tobytes() for _ in stretches) for stretches in split]
 
     def decode(self, ids: pa.ListArray) -> list[str]:
         """The text of each list of ids, without the space put before it; empty for null.
@@ -114,7 +120,7 @@ class Pieces:
     def fragment(self, text: str) -> list[int]:
         """The ids of a short stretch of text encoded by itself, as in mid-text."""
         if text not in self.fragments:
-            if len(self.fragments) > MOST_WORDS:
+            if len(self.fragments) > MOST_FRAGMENTS:
                 self.fragments.clear()
             self.fragments[text] = self.model.encode(_GUARD + text)[self.guard :]
         return self.fragments[text]
@@ -224,7 +230,7 @@ def read_model(path: str) -> bytes:
 
 
 def _encoded(column: pa.Array, proto: bytes) -> Iterator[bytes]:
-    for part in slices([pa.RecordBatch.from_arrays([column], names=["text"])], "text"):
+    for part in slices([pa.RecordBatch.from_arrays([column], names=["text"])], "text", CALL_BYTES):
         yield from load(proto).encode([text or "" for text in part.column(0).to_pylist()])
 
 
@@ -232,7 +238,7 @@ def count_tokens(proto: bytes, text: str = "text") -> Column:
     """The number of ids the model gives each whole text, without special tokens; none for null.
 
     Only the numbers return from the workers. Texts are taken in slices of
-    even size, and long ones word by word.
+    even size, and long ones are divided at spaces.
     """
 
     @F.arrow_udf("long")
@@ -294,7 +300,9 @@ def _encode_giants(texts: DataFrame, proto: bytes, chunk: int) -> DataFrame:
     schema = pa.schema(list(zip(names, types, strict=True)))
     columns = "row long, part int, text string, left_cut int, right_cut int, open_left boolean, open_right boolean"
     parts = texts.mapInArrow(chunks, columns)
-    parts = stored(parts.repartition("row", "part"), "chunks")
+    # A fixed number of tasks: chunks hold few bytes for the work they take.
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = stored(parts.repartition(tasks, "row", "part"), "chunks")
 
     @F.arrow_udf("array<struct<entry: array<int>, exit: array<int>, score: double>>")
     def transfers(text, left, right, open_left, open_right):

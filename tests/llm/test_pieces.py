@@ -43,10 +43,14 @@ def test_cuts_prefer_spaces():
     assert cuts("aaa bbb cccccccccc", 8) == [(0, False), (7, False), (15, True), (18, False)]
 
 
-def test_word_splitting_joins_up(proto):
+def test_stretches_have_the_ids_of_the_text(proto):
     pieces = load(proto)
-    for text in filter(None, ODD):
-        assert " ".join(pieces.split(text)) == text
+    library = sentencepiece.SentencePieceProcessor(model_proto=proto)
+    for text in map(pieces.spaced, filter(None, ODD)):
+        for most in (1, 4, 11):
+            stretches = pieces.split(text, most)
+            assert " ".join(stretches) == text
+            assert sum(library.encode(stretches), []) == library.encode(text)
 
 
 def test_decoding_keeps_nulls_and_mends_broken_bytes(spark, proto):
