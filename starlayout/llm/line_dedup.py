@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlayout.llm.tables import keyed, unused
+from starlayout.llm.tables import keyed, stored, unused
 
 #: Lines with text, as their number in the document and a hash.
 _CONTENT = """transform(
@@ -38,10 +38,13 @@ def cut_repeated_lines(docs: DataFrame) -> DataFrame:
         .select("row", F.explode(F.expr(_WINDOWS)).alias("run"))
         .select("row", "run.*")
     )
-    first = (
+    # Stored first, so that the join below can split a passage that very many documents hold.
+    first = stored(
         runs.groupBy("a", "b")
         .agg(F.min(F.struct("row", "lines")).alias("first"), F.count(F.lit(1)).alias("places"))
         .where("places > 1")
+        .drop("places"),
+        "repeated-lines",
     )
     covered, lines, removed = (unused(rows, name) for name in ("covered", "lines", "lines_removed"))
     later = (

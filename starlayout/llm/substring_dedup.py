@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from starlayout.llm.anchors import COMMON_BITS, WINDOW, gram_hashes, run_hash, stretches
 from starlayout.llm.tables import slices, stored
 from starlayout.llm.words import mix, text_bytes
+from starlayout.operators.joins import fits_broadcast
 
 #: Bytes to which suffixes are sorted before the tries take over.
 SHALLOW = 24
@@ -302,7 +303,8 @@ def cut_repeated_passages(rows: DataFrame, key: str) -> DataFrame:
     crowds = found.groupBy("anchor").count().where(F.col("count") > MOST_TOGETHER)
     crowds = crowds.select("anchor", F.ceil(F.col("count") / MOST_TOGETHER).alias("spread"))
     crowds = stored(crowds, "crowds")
-    found = found.join(F.broadcast(crowds), "anchor", "left").select(
+    crowds = F.broadcast(crowds) if fits_broadcast(crowds) else crowds
+    found = found.join(crowds, "anchor", "left").select(
         *found.columns, F.coalesce("spread", F.lit(0)).cast("long").alias("spread")
     )
     together = found.where("spread = 0").repartition("anchor")
