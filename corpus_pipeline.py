@@ -11,38 +11,47 @@ from pyspark.sql import functions as F
 
 from starlayout.llm import line_dedup, minhash, mixing, pieces, quality
 from starlayout.llm.queries import tokenizer
-from starlayout.llm.tables import stored
+from starlayout.llm.tables import stored, unused
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that are unlikely to earn the top grade from reviewers."""
+    """Drop documents that are unlikely to earn the top grade from reviewers.
+
+    Null and empty texts are graded by what reviewers said of such texts.
+    """
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     model = quality.train_grades(docs, quality.ratings_from_labels(labels))
     return docs.where(quality.rate(model)["top_probability"] >= quality.LEAST_PROBABILITY)
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Remove three-line passages that occur earlier; every document stays."""
+    """Remove three-line passages that occur earlier; every document stays, if need be empty."""
     return line_dedup.cut_repeated_lines(docs).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
+    """Keep the first document of each group of near copies; null and empty texts are one group."""
     return minhash.drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat and drop documents so that sources reach their shares."""
+    """Repeat and drop documents so that sources reach their shares; a null source is one too."""
     return mixing.mix_sources(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Add each document's token ids, their number and whether they decode to the text."""
+    """Add each document's token ids, their number and whether they decode to the text.
+
+    The columns are ``token_ids``, ``n_tokens`` and ``decodes``, with an
+    underscore after a name that the documents have already. Null texts count
+    as empty and have no ids.
+    """
     model = tokenizer()
     encoded = pieces.encode_texts(docs, model)
+    ids = encoded.columns[-1]
     return encoded.withColumns({
-        "n_tokens": F.size("token_ids"),
-        "decodes": pieces.decode_ids(model) == F.coalesce("text", F.lit("")),
+        unused(docs, "n_tokens"): F.size(ids),
+        unused(docs, "decodes"): pieces.decode_ids(model, ids) == F.coalesce("text", F.lit("")),
     })
 
 
