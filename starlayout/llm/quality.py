@@ -25,6 +25,8 @@ LEAST_EVIDENCE = 8.0
 #: Common words stray this far by small differences, which would blur the grades.
 LEAST_EVIDENCE_IF_TWICE = 4.0
 PASSES = 300
+#: Text whose words are graded at a time; a dozen numbers per word are alive meanwhile.
+GRADE_BYTES = 512 << 10
 #: Selected documents get the top grade with this probability at least.
 LEAST_PROBABILITY = 0.5
 
@@ -129,7 +131,7 @@ def train_grades(docs: DataFrame, ratings: DataFrame, n_grades: int = 3, most_ra
     )
 
     def hashed(batches):
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", GRADE_BYTES):
             words, rows = features(batch.column("text"))
             order = np.argsort(rows, kind="stable")
             ends = np.concatenate([[0], np.cumsum(np.bincount(rows, minlength=len(batch)))])
@@ -160,7 +162,7 @@ def rate(model: GradeModel, text: str = "text") -> Column:
     @F.arrow_udf("expected_grade double, top_probability double")
     def rated(column: pa.Array) -> pa.Array:
         parts = []
-        for part in slices([pa.RecordBatch.from_arrays([column], names=["text"])], "text"):
+        for part in slices([pa.RecordBatch.from_arrays([column], names=["text"])], "text", GRADE_BYTES):
             parts.append(model.above(*features(part.column(0)), len(part)))
         above = np.concatenate(parts) if parts else np.zeros((0, len(model.thresholds)))
         return pa.StructArray.from_arrays(
