@@ -108,7 +108,7 @@ def periodic_team_elo(
     of the stored gains and the period's changes, summed per player, which
     keeps the bucketing and is written straight into the next version's
     buckets. Each version is durable, so a lost executor costs at most the
-    current period; the version before the previous one is dropped. Returns
+    current period; only the latest two versions stay on disk. Returns
     (player, rating, games).
 
     With ``scope`` columns (strings, constant within a match), ``rows`` also
@@ -136,9 +136,9 @@ def periodic_team_elo(
         buckets=buckets,
         key="player",
     )
-    store.replace("v0", spark.createDataFrame([], ddl), ddl)
-    for step, period in enumerate(periods, start=1):
-        gains = store.scan(f"v{step - 1}")
+    store.replace("gains", spark.createDataFrame([], ddl), ddl)
+    for period in periods:
+        gains = store.scan("gains")
         changes = _period_changes(by_period.where(F.col("period") == period), gains, initial, k, keys)
         moved = changes.repartition(buckets, "player")
         # Hash partitioning on player satisfies grouping on any key that
@@ -148,14 +148,12 @@ def periodic_team_elo(
             .groupBy(*keys)
             .agg(F.sum("gain").alias("gain"), F.sum("games").alias("games"))
         )
-        store.replace(f"v{step}", updated, ddl, bucketed_input=True)
+        store.replace("gains", updated, ddl, bucketed_input=True)
         if history is not None:
-            after = store.scan(f"v{step}").join(moved.select(*keys), keys, "left_semi")
+            after = store.scan("gains").join(moved.select(*keys), keys, "left_semi")
             after.select(
                 *keys, (F.lit(initial) + F.col("gain")).alias("rating"), "games"
             ).write.mode("overwrite").parquet(f"{history.rstrip('/')}/period={period}")
-        if step >= 2:
-            spark.sql(f"DROP TABLE IF EXISTS {store.qualified(f'v{step - 2}')}")
-    return store.scan(f"v{len(periods)}").select(
+    return store.scan("gains").select(
         *keys, (F.lit(initial) + F.col("gain")).alias("rating"), F.col("games").cast("bigint")
     )

@@ -27,6 +27,10 @@ from starlayout.sources.match_tables import (
 )
 
 
+#: Versions that this application loaded, oldest first, by application and table.
+_LOADED: dict[tuple[str, str], list[str]] = {}
+
+
 class BucketedStore:
     """A catalog database whose tables are hash-bucketed on one key."""
 
@@ -55,26 +59,46 @@ class BucketedStore:
     def qualified(self, name: str) -> str:
         return f"{self.database}.{name}"
 
-    def replace(self, name: str, df: DataFrame, schema_ddl: str, bucketed_input: bool = False) -> None:
-        """Load ``df`` into a new version of the table, then put that in the old one's place.
+    def replace(
+        self, name: str, df: DataFrame, schema_ddl: str, bucketed_input: bool = False, keep: int = 1
+    ) -> None:
+        """Load ``df`` into a new version of the table, then let the table's name mean that.
 
         A rerun leaves exactly the latest load, never two copies. If the load
-        fails, the old table stays as it is. Each version has its own folder,
-        which is kept, so results that read an earlier version stay valid.
+        fails, the old version stays current; readers never find the name
+        missing. ``keep`` earlier versions stay, so results that still read
+        them can be finished; older ones are dropped with their files. Only
+        versions that this application loaded are ever dropped.
         """
         self.ensure_namespace()
         version = f"{name}_{uuid.uuid4().hex[:12]}"
         self.spark.sql(
             f"CREATE TABLE {self.qualified(version)} ({schema_ddl}) USING parquet "
-            f"CLUSTERED BY ({self.key}) INTO {self.buckets} BUCKETS LOCATION '{self.location}/{version}'"
+            f"CLUSTERED BY ({self.key}) INTO {self.buckets} BUCKETS"
         )
         try:
-            self.append(version, df, bucketed_input)
+            self._insert(version, df, bucketed_input)
         except Exception:
             self.spark.sql(f"DROP TABLE {self.qualified(version)}")
             raise
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
-        self.spark.sql(f"ALTER TABLE {self.qualified(version)} RENAME TO {self.qualified(name)}")
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.qualified(name)} TBLPROPERTIES ('version' = '{version}') "
+            f"AS SELECT * FROM {self.qualified(version)}"
+        )
+        loaded = _LOADED.setdefault((self.spark.sparkContext.applicationId, self.qualified(name)), [])
+        loaded.append(version)
+        while len(loaded) > keep + 1:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(loaded.pop(0))}")
+
+    def version(self, name: str) -> str:
+        """The stored table that holds the current rows of ``name``."""
+        found = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}").where("key = 'version'")
+        return found.first()["value"]
+
+    def folder(self, name: str) -> str:
+        """Where the current rows of ``name`` are stored."""
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(self.version(name))}")
+        return rows.where("col_name = 'Location'").first()["data_type"]
 
     def append(self, name: str, df: DataFrame, bucketed_input: bool = False) -> None:
         """Append rows to a stored table, matching columns by name.
@@ -86,7 +110,10 @@ class BucketedStore:
         ``bucketed_input`` when ``df`` already comes partitioned like the
         buckets (derived from a scan of this store), to skip that shuffle.
         """
-        table = self.qualified(name)
+        self._insert(self.version(name), df, bucketed_input)
+
+    def _insert(self, version: str, df: DataFrame, bucketed_input: bool) -> None:
+        table = self.qualified(version)
         target = self.spark.table(table).schema
         missing = [field.name for field in target if field.name not in df.columns]
         if missing:
@@ -102,7 +129,7 @@ class BucketedStore:
 
     def bucket_count(self, name: str) -> int:
         """The number of buckets the catalog records for a stored table."""
-        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}")
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(self.version(name))}")
         found = rows.where(F.col("col_name") == "Num Buckets").select("data_type").first()
         if found is None:
             raise ValueError(f"{self.qualified(name)} is not bucketed")
