@@ -48,18 +48,18 @@ def _near_pairs(words: DataFrame) -> DataFrame:
         F.explode(F.array(*[F.struct(at.alias("chunk_at"), part(at, half).alias("part")) for at in (F.lit(0), half)])).alias("chunk"),
     ).select("word", "letters", "chunk.*")
 
-    # A gram is only of use where a half of a word of ``letters`` can have moved to.
+    # Part of the key is the half that a gram can be: it lies there or, in a longer word, one place on.
     size = F.floor(F.col("letters") / 2).cast("int")
-    at = F.col("gram_at")
+    shift = F.col("gram_at") - F.col("chunk_at")
     grams = (
         words.select("word", F.explode(F.array(letters - 1, letters)).alias("letters"))
         .select("word", "letters", F.explode(F.sequence(F.lit(0), F.length("word") - size)).alias("gram_at"))
-        .where((at <= 1) | (F.abs(at - size) <= 1))
-        .select(F.col("word").alias("near"), "letters", "gram_at", part(at, size).alias("part"))
+        .select("*", F.explode(F.array(F.lit(0), size)).alias("chunk_at"))
+        .where(shift.between(0, F.length("word") - F.col("letters")))
+        .select(F.col("word").alias("near"), "letters", "chunk_at", part(F.col("gram_at"), size).alias("part"))
     )
     pairs = (
-        chunks.join(grams, ["letters", "part"])
-        .where(F.abs(F.col("gram_at") - F.col("chunk_at")) <= 1)
+        chunks.join(grams, ["letters", "chunk_at", "part"])
         .where(F.levenshtein("word", "near", 1) == 1)
         .select("word", "near")
     )
