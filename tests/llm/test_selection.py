@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starlayout.llm import warc
 from starlayout.llm.fingerprints import SAMPLES, fingerprint, likeness
-from starlayout.llm.mixing import mix_sources, plan_mix
+from starlayout.llm.mixing import mix_sources, plan_mix, source_tilts
 from starlayout.llm.quality import rate, ratings_from_labels, train_grades
 from starlayout.llm.queries import archived_pages
 from starlayout.llm.tables import keyed
@@ -77,6 +77,26 @@ def test_mix_reaches_targets(spark):
     )
 
 
+def test_tilts_match_bisection(spark):
+    rng = random.Random(7)
+    rows = [(source, int(rng.lognormvariate(4, 1.5))) for source in "aabbbbbbcdddddddd" * 20] + [("c", 90_000), ("e", 0), (None, 7)]
+    found = source_tilts(spark.createDataFrame(rows, "source string, size long")).collect()
+    assert len(found) == 6
+    for source, size, target, tilt in found:
+        sizes = np.array([n for name, n in rows if name == source], float)
+        assert sizes.sum() == size
+
+        def words(tilt, sizes=sizes):
+            return (sizes * np.exp(np.minimum(tilt * sizes, np.log(3)))).sum()
+
+        low, high = -20.0, 20.0
+        for _ in range(200):
+            middle = (low + high) / 2
+            low, high = (middle, high) if words(middle) < target else (low, middle)
+        assert abs(words(tilt) - target) <= 1e-5 * target
+        assert target in (0, 3 * size) or abs(tilt - low) <= 1e-3 * abs(low)
+
+
 def test_fingerprints_estimate_similarity(spark):
     rng = random.Random(8)
     words = [f"w{rng.randint(0, 300)}" for _ in range(600)]
