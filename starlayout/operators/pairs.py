@@ -13,7 +13,7 @@ shuffle on the pair.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Members per block of a group; bounds the pairs of one join key.
@@ -38,9 +38,9 @@ def shared_group_counts(
     links = (
         incidence.select(F.col(member).alias("m"), F.col(group).alias("g"))
         .where(F.col("m").isNotNull() & F.col("g").isNotNull())
-        .distinct()
     )
     if min_shared > 1:
+        links = links.distinct()
         active = (
             links.groupBy("m")
             .agg(F.count(F.lit(1)).alias("groups"))
@@ -48,12 +48,17 @@ def shared_group_counts(
             .select("m")
         )
         links = links.join(active, "m", "left_semi")
-    sizes = links.groupBy("g").agg(
-        F.ceil(F.count(F.lit(1)) / F.lit(block_size)).cast("int").alias("blocks")
-    )
-    blocked = links.join(sizes, "g").withColumn(
-        "block", F.pmod(F.xxhash64("m"), F.col("blocks")).cast("int")
+    # One shuffle by group serves all that follows for ordinary groups.
+    links = links.repartition("g").distinct()
+    blocks = F.ceil(F.count(F.lit(1)).over(Window.partitionBy("g")) / F.lit(block_size)).cast("int")
+    sized = links.withColumn("blocks", blocks)
+    small = sized.where("blocks = 1")
+    plain = (
+        small.select("g", F.col("m").alias("a"))
+        .join(small.select("g", F.col("m").alias("b")).hint("merge"), "g")
+        .where(F.col("a") < F.col("b"))
     )
+    blocked = sized.where("blocks > 1").withColumn("block", F.pmod(F.xxhash64("m"), F.col("blocks")).cast("int"))
     # Left side: each member row visits every block at or after its own.
     left = blocked.select(
         "g",
@@ -72,7 +77,7 @@ def shared_group_counts(
         (F.col("bl") < F.col("br")) | (F.col("a") < F.col("b"))
     )
     return (
-        pairs.select(
+        pairs.select("a", "b").union(plain.select("a", "b")).select(
             F.least("a", "b").alias("member_a"),
             F.greatest("a", "b").alias("member_b"),
         )

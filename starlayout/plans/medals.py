@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from starlayout.operators.joins import lookup
 from starlayout.operators.measures import top_n_per_group
 from starlayout.operators.pairs import shared_group_counts
+from starlayout.session import new_run_folder
 from starlayout.sources.match_tables import read_table
 from starlayout.plans.wide import WIDE_CTE, facts, killing_spree_rows, wide_relation
 
@@ -340,7 +341,11 @@ def medal_pair_lift(spark: SparkSession, folder: str) -> DataFrame:
         .select("medal_id", F.struct("match_id", "player_gamertag").alias("game"))
         .distinct()
     )
-    single = earned.groupBy("medal_id").agg(F.count(F.lit(1)).alias("games"))
+    # Both are read several times.
+    target = new_run_folder(spark, "earned-medals")
+    earned.write.parquet(target)
+    earned = spark.read.schema(earned.schema).parquet(target)
+    single = earned.groupBy("medal_id").agg(F.count(F.lit(1)).alias("games")).checkpoint()
     pairs = shared_group_counts(earned, "medal_id", "game", 1)
     for member, games_with in (("member_a", "games_a"), ("member_b", "games_b")):
         pairs = lookup(pairs, single.withColumnRenamed("medal_id", member), member, {"games": games_with})

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import itertools
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -48,3 +51,12 @@ def test_blocked_pairs_equal_brute_force(spark, block_size, min_shared):
         for r in shared_group_counts(df, "member", "grp", min_shared, block_size).collect()
     }
     assert got == brute_force(rows, min_shared)
+
+
+def test_groups_are_shuffled_once_for_both_sides_of_a_pair(spark):
+    df = spark.createDataFrame(made_up_incidence(1), "member string, grp string")
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        shared_group_counts(df, "member", "grp", 1).explain()
+    shuffles = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", text.getvalue())
+    assert {re.sub(r"#\d+L?", "", keys).rsplit(",", 1)[0] for keys in shuffles} == {"g", "g, bl, br", "member_a, member_b"}
