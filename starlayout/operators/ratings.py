@@ -24,7 +24,7 @@ from __future__ import annotations
 import math
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starlayout.sources.bucketed import BucketedStore
@@ -32,8 +32,8 @@ from starlayout.sources.bucketed import BucketedStore
 #: Rating of a player before their first rated match, and the update step.
 INITIAL_RATING = 1500.0
 K_FACTOR = 32.0
-#: Columns of the stored rating table: rating = INITIAL_RATING + gain.
-GAINS_DDL = "player STRING, gain DOUBLE, games BIGINT"
+#: Columns of the stored rating table: rating = INITIAL_RATING + gain; ``step`` counts periods up to the player's latest.
+GAINS_DDL = "player STRING, gain DOUBLE, games BIGINT, step INT"
 
 
 def _gains_ddl(scope: list[str]) -> str:
@@ -50,18 +50,15 @@ def _period_changes(
     rated = rows.join(gains.select(*keys, "gain"), keys, "left").withColumn(
         "rating", F.lit(initial) + F.coalesce(F.col("gain"), F.lit(0.0))
     )
-    teams = rated.groupBy("match_id", "team_id").agg(
-        F.sum("rating").alias("team_sum"), F.count(F.lit(1)).alias("team_n")
-    )
-    totals = teams.groupBy("match_id").agg(
-        F.sum("team_sum").alias("all_sum"), F.sum("team_n").alias("all_n")
-    )
+    # One shuffle by match serves both windows.
+    match, team = Window.partitionBy("match_id"), Window.partitionBy("match_id", "team_id")
     strengths = (
-        teams.join(totals, "match_id")
-        .where(F.col("all_n") > F.col("team_n"))
+        rated.withColumns({"all_sum": F.sum("rating").over(match), "all_n": F.count(F.lit(1)).over(match)})
+        .withColumns({"team_sum": F.sum("rating").over(team), "team_n": F.count(F.lit(1)).over(team)})
+        .where(F.col("match_id").isNotNull() & F.col("team_id").isNotNull() & (F.col("all_n") > F.col("team_n")))
         .select(
-            "match_id",
-            "team_id",
+            *keys,
+            "won",
             (F.col("team_sum") / F.col("team_n")).alias("own"),
             ((F.col("all_sum") - F.col("team_sum")) / (F.col("all_n") - F.col("team_n"))).alias("opp"),
         )
@@ -70,8 +67,7 @@ def _period_changes(
     uncertainty = F.sum(F.col("expected") * (1 - F.col("expected")))
     damping = 1 + F.lit(k * math.log(10) / 400) * uncertainty
     return (
-        rated.join(strengths, ["match_id", "team_id"])
-        .select(*keys, "won", expected.alias("expected"))
+        strengths.select(*keys, "won", expected.alias("expected"))
         .groupBy(*keys)
         .agg(
             (F.lit(k) * F.sum(F.col("won") - F.col("expected")) / damping).alias("gain"),
@@ -137,20 +133,20 @@ def periodic_team_elo(
         key="player",
     )
     store.replace("gains", spark.createDataFrame([], ddl), ddl)
-    for period in periods:
+    for step, period in enumerate(periods):
         gains = store.scan("gains")
         changes = _period_changes(by_period.where(F.col("period") == period), gains, initial, k, keys)
-        moved = changes.repartition(buckets, "player")
+        moved = changes.withColumn("step", F.lit(step)).repartition(buckets, "player")
         # Hash partitioning on player satisfies grouping on any key that
         # contains player, so the summed version keeps the bucketing.
         updated = (
             gains.unionByName(moved)
             .groupBy(*keys)
-            .agg(F.sum("gain").alias("gain"), F.sum("games").alias("games"))
+            .agg(F.sum("gain").alias("gain"), F.sum("games").alias("games"), F.max("step").alias("step"))
         )
         store.replace("gains", updated, ddl, bucketed_input=True)
         if history is not None:
-            after = store.scan("gains").join(moved.select(*keys), keys, "left_semi")
+            after = store.scan("gains").where(F.col("step") == step).dropna(subset=keys)
             after.select(
                 *keys, (F.lit(initial) + F.col("gain")).alias("rating"), "games"
             ).write.mode("overwrite").parquet(f"{history.rstrip('/')}/period={period}")

@@ -8,7 +8,7 @@ import tempfile
 import pandas as pd
 import pytest
 
-from starlayout.operators.ratings import INITIAL_RATING, K_FACTOR, periodic_team_elo
+from starlayout.operators.ratings import INITIAL_RATING, K_FACTOR, _period_changes, periodic_team_elo
 from starlayout.plans.players import latest_versions
 from starlayout.plans.ratings import (
     PERIOD_DAYS,
@@ -76,6 +76,17 @@ def test_two_player_match_moves_fifteen_points(spark):
     assert got == {"winner": pytest.approx(1515.2956, abs=1e-3), "loser": pytest.approx(1484.7044, abs=1e-3)}
 
 
+def test_a_period_is_shuffled_once_by_match(spark):
+    rows = spark.range(8).selectExpr(
+        "concat('m', id div 2) match_id", "int(id % 2) team_id", "concat('p', id) player", "double(id % 2) won"
+    )
+    gains = spark.range(3).selectExpr("concat('p', id) player", "double(id) gain", "1L games")
+    changes = _period_changes(rows, gains, INITIAL_RATING, K_FACTOR, ["player"])
+    assert changes.count() == 8
+    plan = changes._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("== Initial Plan ==")[-1].count("hashpartitioning(match_id") == 1
+
+
 def test_rated_rows_use_current_stat_line(spark, data_root):
     folder = f"{data_root}/odd"
     details = read_table(spark, folder, "match_details")
