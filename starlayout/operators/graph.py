@@ -10,9 +10,11 @@ decides convergence.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starlayout.session import scoped_settings
+
 
 def flatten_forest(parents: DataFrame) -> DataFrame:
     """Point every root of a (root, parent) forest at the top of its tree.
@@ -105,72 +107,74 @@ def loser_winner_pagerank(
     until no score moves by more than ``tolerance`` relative to itself.
     Returns (node, score).
     """
+    parts = int(outcomes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Hubs and nodes are numbered, so that every round moves numbers, not names.
+    same_hub = Window.partitionBy(hub)
     flags = (
-        outcomes.groupBy(node, hub)
+        outcomes.select(node, hub, "lost", "won")
+        .repartition(hub)
+        .groupBy(hub, node)
         .agg(F.max("lost").alias("lost"), F.max("won").alias("won"))
-        .checkpoint()
-    )
-    winners = flags.where(F.col("won")).groupBy(hub).agg(F.count(F.lit(1)).alias("winners"))
-    out_degree = (
-        flags.where(F.col("lost"))
-        .join(winners, hub, "left")
+        .withColumn("place", F.monotonically_increasing_id())
         .select(
-            node,
-            (F.coalesce(F.col("winners"), F.lit(0)) - F.col("won").cast("int")).alias("edges"),
+            F.col(node).alias("name"),
+            F.when(F.col(hub).isNotNull(), F.min("place").over(same_hub)).alias("hub"),
+            "lost",
+            "won",
+            (F.count_if("won").over(same_hub) - F.col("won").cast("int")).alias("edges"),
         )
-        .groupBy(node)
-        .agg(F.sum("edges").alias("out"))
+        .checkpoint()
     )
-    nodes = flags.select(node).distinct()
-    count = nodes.count()
-    state = (
-        nodes.join(out_degree, node, "left")
-        .select(
-            node,
-            F.lit(1.0 / count).alias("score"),
-            F.when(F.col("out") > 0, 1.0 / F.col("out")).alias("inv_out"),
-        )
+    linked = F.col("lost") & F.col("hub").isNotNull()
+    nodes = (
+        flags.groupBy("name")
+        .agg(F.sum(F.when(linked, F.col("edges"))).alias("out"), F.count_if(linked & F.col("won")).alias("both"))
+        .withColumn("id", F.monotonically_increasing_id())
         .checkpoint()
     )
-    dangling = state.where(F.col("inv_out").isNull()).agg(F.sum("score")).first()[0] or 0.0
-    base = (1.0 - damping) / count
-    for _ in range(max_iterations):
-        shares = state.select(node, (F.col("score") * F.col("inv_out")).alias("share"))
-        incidences = flags.join(shares, node, "left").withColumn(
-            "own", F.when(F.col("lost"), F.coalesce(F.col("share"), F.lit(0.0))).otherwise(0.0)
-        )
-        per_hub = incidences.groupBy(hub).agg(F.sum("own").alias("hub_share"))
-        inflow = (
-            incidences.where(F.col("won"))
-            .join(per_hub, hub)
-            .groupBy(node)
-            .agg(F.sum(F.col("hub_share") - F.col("own")).alias("inflow"))
-        )
+    incidences = flags.where(F.col("hub").isNotNull()).join(nodes.select("name", "id"), "name").drop("name").checkpoint()
+    count = nodes.count()
+    # Losses, wins and scores stay where they are from round to round; only sums per hub and per node
+    # move. Adaptive execution would forget how checkpoints are partitioned and sorted.
+    with scoped_settings(outcomes.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        losses = incidences.where("lost").select("id", "hub").repartition(parts, "id").sortWithinPartitions("id").checkpoint()
+        wins = incidences.where("won").select("id", "hub").repartition(parts, "hub").sortWithinPartitions("hub").checkpoint()
         state = (
-            state.join(inflow, node, "left")
-            .select(
-                node,
-                (
-                    F.lit(base)
-                    + F.lit(damping)
-                    * (F.coalesce(F.col("inflow"), F.lit(0.0)) + F.lit(dangling / count))
-                ).alias("new_score"),
-                "score",
-                "inv_out",
-            )
-            .select(
-                node,
-                F.col("new_score").alias("score"),
-                "inv_out",
-                (F.abs(F.col("new_score") - F.col("score")) / F.col("new_score")).alias("moved"),
+            nodes.select(
+                "id",
+                F.lit(1.0 / count).alias("score"),
+                F.when(F.col("out") > 0, 1.0 / F.col("out")).alias("inv_out"),
+                "both",
             )
+            .repartition(parts, "id")
+            .sortWithinPartitions("id")
             .checkpoint()
         )
-        moved, dangling = state.agg(
-            F.max("moved"), F.sum(F.when(F.col("inv_out").isNull(), F.col("score")))
-        ).first()
-        dangling = dangling or 0.0
-        state = state.drop("moved")
-        if moved is not None and moved < tolerance:
-            return state.select(node, "score")
-    raise RuntimeError(f"scores did not converge in {max_iterations} iterations")
+        dangling = state.where(F.col("inv_out").isNull()).agg(F.sum("score")).first()[0] or 0.0
+        base = (1.0 - damping) / count
+        share = F.col("score") * F.col("inv_out")
+        for _ in range(max_iterations):
+            shares = state.where(F.col("inv_out").isNotNull()).select("id", share.alias("share"))
+            per_hub = losses.join(shares, "id").groupBy("hub").agg(F.sum("share").alias("hub_share"))
+            inflow = wins.join(per_hub, "hub").groupBy("id").agg(F.sum("hub_share").alias("inflow"))
+            received = F.coalesce("inflow", F.lit(0.0)) - F.coalesce(F.col("both") * share, F.lit(0.0))
+            state = (
+                state.join(inflow, "id", "left")
+                .withColumn("new_score", F.lit(base) + F.lit(damping) * (received + F.lit(dangling / count)))
+                .select(
+                    "id",
+                    F.col("new_score").alias("score"),
+                    "inv_out",
+                    "both",
+                    (F.abs(F.col("new_score") - F.col("score")) / F.col("new_score")).alias("moved"),
+                )
+                .checkpoint()
+            )
+            moved, dangling = state.agg(
+                F.max("moved"), F.sum(F.when(F.col("inv_out").isNull(), F.col("score")))
+            ).first()
+            dangling = dangling or 0.0
+            state = state.drop("moved")
+            if moved is not None and moved < tolerance:
+                return state.join(nodes, "id").select(F.col("name").alias(node), "score")
+        raise RuntimeError(f"scores did not converge in {max_iterations} iterations")

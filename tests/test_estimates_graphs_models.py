@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from starlayout.plans import estimates, graphs, models
+from starlayout.session import scoped_settings
 from tests.conftest import duck_over
 
 
@@ -178,6 +179,25 @@ def test_pagerank_small_graph_with_self_loss(spark):
         assert abs(got[tag] - score) <= 1e-3 * score
 
 
+def test_pagerank_rounds_move_numbers_only(spark, monkeypatch):
+    rows = [("m1", "p", 0), ("m1", "q", 1), ("m2", "q", 0), ("m2", "p", 1)]
+    details = spark.createDataFrame(rows, "match_id string, player_gamertag string, did_win int")
+    kind, plans = type(details), []
+    checkpoint = kind.checkpoint
+
+    def noted(df, *args, **kwargs):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(df, *args, **kwargs)
+
+    monkeypatch.setattr(kind, "checkpoint", noted)
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert graphs.win_rank(details).count() == 2
+    last_round = plans[-1]
+    assert "match_id" not in last_round and "player_gamertag" not in last_round
+    # The sums per match and those per player; wins, losses and scores stay in place.
+    assert last_round.count("Exchange hashpartitioning") == 2
+
+
 def test_win_model_ranks_winners_higher(spark, data_root):
     folder = f"{data_root}/sf0.01"
     scored = models.win_probability_model(spark, folder).toPandas()
