@@ -241,7 +241,7 @@ def killing_sprees_by_map_stream(
     each micro-batch shuffles only its own medal rows into the buckets and
     meets a two-column scan of each static table, never a shuffle of it.
     """
-    store = match_store(spark, folder)
+    store = match_store(spark, folder, names=("match_details", "matches"))
     session = stream_session(spark)
     for key, value in BUCKET_JOIN_SETTINGS.items():
         session.conf.set(key, value)

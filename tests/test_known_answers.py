@@ -120,3 +120,30 @@ def test_child_sessions_keep_the_callers_settings(spark):
     assert child.conf.get("spark.sql.shuffle.partitions") == "77"
     assert child.conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"
     assert caller.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
+
+
+def test_joining_players_to_matches_stores_no_medals(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    store = match_store(spark, folder, bucket_bytes=200_000, names=("match_details", "matches"))
+    assert not spark.catalog.tableExists(store.qualified("medals_matches_players"))
+    assert match_store(spark, folder, bucket_bytes=200_000) is store
+    assert store.scan("medals_matches_players").count() == read_table(spark, folder, "medals_matches_players").count()
+
+
+def test_buckets_are_written_without_sorting_rows(spark, monkeypatch):
+    folder = new_run_folder(spark, "unsorted-test")
+    store = BucketedStore(spark, f"unsorted_{folder.rsplit('-', 1)[-1]}", folder, buckets=16, key="id")
+    settings = []
+    kind = type(spark.range(1).write)
+    insert = kind.insertInto
+
+    def noted(writer, *args, **kwargs):
+        settings.append(spark.conf.get("spark.sql.optimizer.plannedWrite.enabled"))
+        return insert(writer, *args, **kwargs)
+
+    monkeypatch.setattr(kind, "insertInto", noted)
+    # One task with more buckets than it may keep open.
+    store.replace("numbers", spark.range(0, 1000, 1, 1), "id BIGINT", bucketed_input=True)
+    assert settings == ["false"]
+    assert sorted(row.id for row in store.scan("numbers").collect()) == list(range(1000))
+    assert store.scan("numbers").where("id = 7").count() == 1
