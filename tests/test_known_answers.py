@@ -6,7 +6,7 @@ import pytest
 
 from starlayout.plans import ingest, medals, quality, wide
 from starlayout.session import derived_session, new_run_folder
-from starlayout.sources.bucketed import BucketedStore, match_store
+from starlayout.sources.bucketed import BucketedStore, buckets_for, match_store
 from starlayout.sources.match_tables import RAW_FACT_SCHEMAS, read_table
 from tests.conftest import normalized
 
@@ -122,6 +122,13 @@ def test_child_sessions_keep_the_callers_settings(spark):
     assert caller.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
 
 
+def test_a_bucket_fits_into_the_memory_of_a_task():
+    # Joining medals took some 40 bytes of memory for each byte of the source files.
+    source = 6 << 30
+    assert 40 * source / buckets_for(source) <= 1 << 30
+    assert buckets_for(0) == 16
+
+
 def test_joining_players_to_matches_stores_no_medals(spark, data_root):
     folder = f"{data_root}/sf0.001"
     store = match_store(spark, folder, bucket_bytes=200_000, names=("match_details", "matches"))
