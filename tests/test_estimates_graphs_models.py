@@ -226,3 +226,9 @@ def test_style_clusters_cover_every_player(spark, data_root):
     assert len(clusters) == players
     assert clusters.player_gamertag.is_unique
     assert set(clusters["style"]) <= set(range(models.STYLE_CLUSTERS))
+
+
+def test_style_clusters_compute_the_profiles_once(spark, data_root):
+    clusters = models.player_style_clusters(spark, f"{data_root}/sf0.001")
+    assert clusters.inputFiles()
+    assert all("style-profiles" in path for path in clusters.inputFiles())
