@@ -6,8 +6,9 @@ import contextlib
 import io
 import re
 
-from starlayout.plans import wide
+from starlayout.plans import players, wide
 from starlayout.plans.storage import shuffle_count
+from starlayout.sources import match_tables
 from starlayout.sources.match_tables import read_table
 
 
@@ -44,3 +45,13 @@ def test_scans_read_only_needed_columns(spark, data_root):
     for schema in schemas:
         columns = {field.split(":")[0] for field in schema.split(",")}
         assert columns <= {"match_id", "player_gamertag", "playlist_id"}
+
+
+def test_shuffles_of_large_tables_start_with_more_partitions(spark, data_root, monkeypatch):
+    folder = f"{data_root}/sf0.001"
+    usual = players.match_scoreboard(spark, folder)
+    monkeypatch.setattr(match_tables, "PARTITION_BYTES", 1 << 10)
+    many = players.match_scoreboard(spark, folder)
+    partitions = [{int(n) for n in re.findall(r"hashpartitioning\(.*?, (\d+)\)", plan_text(df))} for df in (usual, many)]
+    assert partitions[0] == {8} and min(partitions[1]) > 8
+    assert sorted(many.collect()) == sorted(usual.collect())
