@@ -6,6 +6,8 @@ import contextlib
 import io
 import re
 
+import pytest
+
 from starlayout.plans import players, wide
 from starlayout.plans.storage import shuffle_count
 from starlayout.sources import match_tables
@@ -47,11 +49,12 @@ def test_scans_read_only_needed_columns(spark, data_root):
         assert columns <= {"match_id", "player_gamertag", "playlist_id"}
 
 
-def test_shuffles_of_large_tables_start_with_more_partitions(spark, data_root, monkeypatch):
+@pytest.mark.parametrize("job", [players.match_scoreboard, players.avg_kills_all_games])
+def test_shuffles_of_large_tables_start_with_more_partitions(spark, data_root, monkeypatch, job):
     folder = f"{data_root}/sf0.001"
-    usual = players.match_scoreboard(spark, folder)
+    usual = job(spark, folder)
     monkeypatch.setattr(match_tables, "PARTITION_BYTES", 1 << 10)
-    many = players.match_scoreboard(spark, folder)
+    many = job(spark, folder)
     partitions = [{int(n) for n in re.findall(r"hashpartitioning\(.*?, (\d+)\)", plan_text(df))} for df in (usual, many)]
     assert partitions[0] == {8} and min(partitions[1]) > 8
-    assert sorted(many.collect()) == sorted(usual.collect())
+    assert many.count() == usual.count() and many.exceptAll(usual).isEmpty()
