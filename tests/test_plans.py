@@ -8,7 +8,7 @@ import re
 
 import pytest
 
-from starlayout.plans import players, wide
+from starlayout.plans import players, storage, wide
 from starlayout.plans.storage import shuffle_count
 from starlayout.sources import match_tables
 from starlayout.sources.match_tables import read_table
@@ -58,3 +58,10 @@ def test_shuffles_of_large_tables_start_with_more_partitions(spark, data_root, m
     partitions = [{int(n) for n in re.findall(r"hashpartitioning\(.*?, (\d+)\)", plan_text(df))} for df in (usual, many)]
     assert partitions[0] == {8} and min(partitions[1]) > 8
     assert many.count() == usual.count() and many.exceptAll(usual).isEmpty()
+
+
+def test_bucket_sweep_joins_without_sorting_buckets(spark, data_root, monkeypatch):
+    plans = []
+    monkeypatch.setattr(storage, "shuffle_count", lambda df: plans.append(plan_text(df)) or shuffle_count(df))
+    storage.bucket_count_sweep(spark, f"{data_root}/sf0.001", bucket_counts=(2,))
+    assert "ShuffledHashJoin" in plans[0] and "Sort " not in plans[0]
